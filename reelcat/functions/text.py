@@ -11,6 +11,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _WHITESPACE = re.compile(r"\s+")
 
@@ -23,7 +24,7 @@ def normalize_title_text(title: str | None) -> str | None:
     return _WHITESPACE.sub(" ", folded).strip()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normalize_titles(titles: pd.Series) -> pd.Series:
     return titles.map(normalize_title_text, na_action="ignore")
 

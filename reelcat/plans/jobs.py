@@ -11,7 +11,7 @@ folder (``spark.checkpoint.dir``) and return what they read back.
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcat import schemas
-from reelcat.operators import graph, listings, pairs
+from reelcat.operators import credits, graph, listings, pairs, store_ops
 from reelcat.session import read_table, use_utc
 
 
@@ -91,3 +91,94 @@ def top_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coactor_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of actors sharing at least one title, with the count of shared titles."""
     return graph.coactor_pairs(_built_edges(spark, tables_dir))
+
+
+# Credits ----------------------------------------------------------------------
+
+
+def credits_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current, trimmed cast-and-crew row per movie."""
+    return credits.credits_latest(_credits(spark, tables_dir))
+
+
+def people_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per credited person with current attributes and reach."""
+    return credits.people_dimension(_credits(spark, tables_dir))
+
+
+def movie_people_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each movie's current credits, one row per person and role."""
+    return credits.movie_people_bridge(_credits(spark, tables_dir))
+
+
+def namesakes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cast names shared by different people."""
+    return credits.namesakes(_credits(spark, tables_dir))
+
+
+def directors_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directors of each movie from its current credits."""
+    return credits.directors_per_movie(_credits(spark, tables_dir))
+
+
+def dual_role_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People both in the cast and in the crew of a movie."""
+    return credits.dual_role_people(_credits(spark, tables_dir))
+
+
+def credits_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cast names added and removed between successive landings of a movie."""
+    return credits.credits_changes(_credits(spark, tables_dir))
+
+
+def frequent_cast_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names holding at least one percent of all landed cast entries."""
+    return credits.frequent_cast_members(_credits(spark, tables_dir))
+
+
+# Store ------------------------------------------------------------------------
+
+
+def store_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store repaired to one row per id, its first stored version."""
+    return store_ops.store_dedup(_store(spark, tables_dir))
+
+
+def store_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ingest day: rows, newly stored ids and the running id total."""
+    return store_ops.store_growth(_store(spark, tables_dir))
+
+
+def release_decade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct stored movies per release decade and language."""
+    return store_ops.release_decade_counts(_store(spark, tables_dir))
+
+
+def title_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles carried by more than one movie id."""
+    return store_ops.title_collisions(_store(spark, tables_dir))
+
+
+def title_normalization_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw titles that differ only in case, spacing or Unicode form."""
+    return store_ops.title_normalization_groups(_store(spark, tables_dir))
+
+
+def crew_movie_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person-title-job edges from stored crew lists."""
+    return store_ops.crew_movie_edges(_store(spark, tables_dir))
+
+
+def director_actor_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each director works with each actor."""
+    return store_ops.director_actor_pairs(_store(spark, tables_dir))
+
+
+def approx_distinct_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct cast names per original language."""
+    return store_ops.approx_distinct_actors(_store(spark, tables_dir))
+
+
+def conform_legacy_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store rows cast to the legacy warehouse table's declared types."""
+    return store_ops.conform_legacy_schema(_store(spark, tables_dir))
