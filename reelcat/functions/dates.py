@@ -22,7 +22,7 @@ def day_text_to_date(text: Column) -> Column:
     Empty text, impossible days (``2023-02-30``) and unpadded forms
     (``2023-7-9``) give null instead of failing the job.
     """
-    return F.when(text.rlike(DAY_TEXT_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DAY_TEXT_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def date_to_utc_midnight(day: Column) -> Column:

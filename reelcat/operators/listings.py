@@ -45,12 +45,15 @@ def mark_pages(pages: DataFrame) -> DataFrame:
     return marked.withColumn("kept", F.col("counted") & (F.col("request_page") < limit))
 
 
-def page_reason(marked: DataFrame) -> Column:
-    """Why a marked page row is not used, or null when it is kept."""
+def page_reason(counted: Column) -> Column:
+    """Why a marked page row is not used, or null when it is kept.
+
+    ``counted`` is the marked copy flag; the checks run in ``PAGE_REASONS`` order.
+    """
     return (
         F.when(F.col("_corrupt_record").isNotNull(), "unparsed")
         .when(is_failed(F.col("success")), "failed")
-        .when(~F.col("counted"), "duplicate")
+        .when(~counted, "duplicate")
         .when(~F.col("kept"), "after_stop")
     )
 
@@ -99,8 +102,10 @@ def feed_listings(pages: DataFrame) -> DataFrame:
     )
 
 
-FEED_LISTINGS_SQL = """
-WITH ranked AS (
+# Common table expressions for DuckDB oracles: kept elements (``elems``) and listings
+# with ``first_in_run`` (``listed``), each carrying the listed struct ``m``.
+LISTED_CTES = """
+ranked AS (
   SELECT *, row_number() OVER (PARTITION BY feed, run_date, request_page
                                ORDER BY _corrupt_record IS NOT NULL, landed_at) AS copy_rank
   FROM feed_pages),
@@ -112,12 +117,18 @@ kept AS (
   SELECT c.* FROM counted c JOIN stops s USING (feed, run_date)
   WHERE c.request_page < 25 AND (s.stop_page IS NULL OR c.request_page < s.stop_page)),
 elems AS (
-  SELECT feed, run_date, request_page, u.pos AS position, u.m
-  FROM kept, LATERAL (SELECT unnest(results) AS m, generate_subscripts(results, 1) AS pos) u)
+  SELECT feed, run_date, request_page, i AS position, results[i] AS m
+  FROM kept, range(1, coalesce(len(results), 0) + 1) r(i)),
+listed AS (
+  SELECT *, row_number() OVER (PARTITION BY feed, run_date, m.id ORDER BY request_page, position) = 1
+            AS first_in_run
+  FROM elems WHERE m.id IS NOT NULL)
+"""
+
+FEED_LISTINGS_SQL = f"""
+WITH {LISTED_CTES}
 SELECT feed, run_date, request_page, position, m.id AS id, m.title AS title,
        m.original_language AS original_language, m.popularity AS popularity,
-       m.vote_count AS vote_count, m.release_date AS release_date,
-       row_number() OVER (PARTITION BY feed, run_date, m.id ORDER BY request_page, position) = 1
-         AS first_in_run
-FROM elems WHERE m.id IS NOT NULL
+       m.vote_count AS vote_count, m.release_date AS release_date, first_in_run
+FROM listed
 """

@@ -9,10 +9,12 @@ folder (``spark.checkpoint.dir``) and return what they read back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelcat import schemas
-from reelcat.operators import credits, graph, listings, pairs, store_ops
-from reelcat.session import read_table, use_utc
+from reelcat.operators import credits, graph, ingest, listings, pairs, quality, store_ops, trending
+from reelcat.session import fresh_dir, read_table, use_utc
+from reelcat.sources.store import append_to_store, scan_store
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,3 +184,183 @@ def approx_distinct_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conform_legacy_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store rows cast to the legacy warehouse table's declared types."""
     return store_ops.conform_legacy_schema(_store(spark, tables_dir))
+
+
+# Ingest -----------------------------------------------------------------------
+
+
+def first_run(pages: DataFrame) -> tuple[str, object]:
+    """The earliest landed run as (feed, run_date): the next daily run after the store."""
+    row = pages.agg(F.min(F.struct("run_date", "feed")).alias("r")).first()["r"]
+    if row is None:
+        raise ValueError("no landed pages")
+    return row["feed"], row["run_date"]
+
+
+def ingest_run(spark: SparkSession, tables_dir: str, feed: str | None = None, day=None) -> DataFrame:
+    """Daily ingest of one run (default: the earliest landed run).
+
+    Appends the run's new movies to a store folder partitioned by ingest day,
+    writes the landing rows it cannot use to a quarantine folder, and returns
+    the appended rows read back. Running it again over the base store plus that
+    folder appends nothing.
+    """
+    pages, creds = _pages(spark, tables_dir), _credits(spark, tables_dir)
+    if feed is None or day is None:
+        feed, day = first_run(pages)
+    out = fresh_dir(spark, "ingest-run")
+    in_run = (F.col("feed") == feed) & (F.col("run_date") == F.lit(day).cast("date"))
+    quality.landing_quarantine(pages.where(in_run), creds.where(in_run), with_raw=True).write.parquet(
+        f"{out}/quarantine"
+    )
+    rows = ingest.ingest_run(pages, creds, _store(spark, tables_dir), feed, day)
+    append_to_store(rows, f"{out}/store")
+    return scan_store(spark, f"{out}/store")
+
+
+def ingest_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catch up every landed run in day order; returns the appended rows read back.
+
+    The day-ordered result is computed in one pass (first listing per unseen
+    id), so it is appended as one write partitioned by ingest day instead of one
+    driver-side loop iteration per run.
+    """
+    rows = ingest.ingest_backfill(
+        _pages(spark, tables_dir), _credits(spark, tables_dir), _store(spark, tables_dir)
+    )
+    out = fresh_dir(spark, "ingest-backfill")
+    append_to_store(rows, f"{out}/store")
+    return scan_store(spark, f"{out}/store")
+
+
+def _backfill_rows(spark: SparkSession, tables_dir: str, keep_feed: bool = False) -> DataFrame:
+    return ingest.ingest_backfill(
+        _pages(spark, tables_dir),
+        _credits(spark, tables_dir),
+        _store(spark, tables_dir),
+        keep_feed=keep_feed,
+    )
+
+
+def batch_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar day of the landing: rows the catch-up appended and whether it is ready."""
+    return ingest.batch_readiness(_backfill_rows(spark, tables_dir), _pages(spark, tables_dir))
+
+
+def stage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: rows and distinct ids at each ingest stage."""
+    pages = _pages(spark, tables_dir)
+    return ingest.stage_audit(
+        pages, listings.listings(pages), _backfill_rows(spark, tables_dir, keep_feed=True)
+    )
+
+
+def backfill_missing_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credits for newly ingested movies stored without a cast, once they have landed."""
+    return ingest.backfill_credit_repairs(
+        _backfill_rows(spark, tables_dir), credits.credits_latest(_credits(spark, tables_dir))
+    )
+
+
+# Landing quality --------------------------------------------------------------
+
+
+def listing_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field-rule violations of every kept listing."""
+    return quality.listing_validation(_pages(spark, tables_dir))
+
+
+def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed page or credits row the ingest cannot use, with the reason."""
+    return quality.landing_quarantine(_pages(spark, tables_dir), _credits(spark, tables_dir))
+
+
+def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs whose pages or credits landed after the run day."""
+    return quality.late_landings(_pages(spark, tables_dir), _credits(spark, tables_dir))
+
+
+# Trending analytics -----------------------------------------------------------
+
+
+def _listed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.listings(_pages(spark, tables_dir))
+
+
+def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trending.history_rows(_listed(spark, tables_dir))
+
+
+def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trending fact table: one row per movie per run with rank and stats."""
+    return trending.listing_history(_listed(spark, tables_dir))
+
+
+def movie_trending_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per movie: first and last trending day, runs, days and best rank."""
+    return trending.movie_trending_summary(_history(spark, tables_dir))
+
+
+def trending_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive-day trending streaks per feed and movie."""
+    return trending.trending_streaks(_history(spark, tables_dir))
+
+
+def list_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies entering, leaving and staying per feed run."""
+    return trending.list_churn(_history(spark, tables_dir))
+
+
+def popularity_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change in listed popularity since the previous listing in the same feed."""
+    return trending.popularity_change(_history(spark, tables_dir))
+
+
+def top_movies_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most popular movies of each run."""
+    return trending.top_movies_per_run(_history(spark, tables_dir))
+
+
+def language_share_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each original language among a day's trending listings."""
+    return trending.language_share_per_day(_history(spark, tables_dir))
+
+
+def genre_counts_per_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly listings and distinct movies per genre."""
+    return trending.genre_counts_per_week(_history(spark, tables_dir))
+
+
+def feed_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Similarity of different feeds' lists on the same day."""
+    return trending.feed_overlap(_history(spark, tables_dir))
+
+
+def days_to_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from release to first trending day per movie."""
+    return trending.days_to_trend(_listed(spark, tables_dir))
+
+
+def approx_distinct_movies_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct movies trending per day."""
+    return trending.approx_distinct_movies_per_day(_listed(spark, tables_dir))
+
+
+def approx_popularity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate popularity quantiles per day."""
+    return trending.approx_popularity_quantiles(_history(spark, tables_dir))
+
+
+def movie_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type-2 history of each movie's listed title and vote average."""
+    return trending.movie_scd2_history(_listed(spark, tables_dir))
+
+
+def movie_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The movie dimension with the latest listed stats upserted."""
+    return trending.movie_stats_upsert(_store(spark, tables_dir), _listed(spark, tables_dir))
+
+
+def popularity_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-day popularity forecast for every trending movie."""
+    return trending.popularity_forecast(_history(spark, tables_dir))
