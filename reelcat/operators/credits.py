@@ -272,10 +272,10 @@ p AS (
   SELECT id, landed_at, run_date, 'crew', 1, i, crew[i] FROM u, range(1, len(crew) + 1) r(i)),
 q AS (SELECT * FROM p WHERE m.id IS NOT NULL)
 SELECT m.id AS person_id,
-  arg_min(m.name, (-epoch_us(landed_at), rr, idx, id)) AS name,
-  arg_min(m.original_name, (-epoch_us(landed_at), rr, idx, id)) AS original_name,
-  arg_min(m.gender, (-epoch_us(landed_at), rr, idx, id)) AS gender,
-  arg_min(m.known_for_department, (-epoch_us(landed_at), rr, idx, id)) AS known_for_department,
+  arg_min_null(m.name, (-epoch_us(landed_at), rr, idx, id)) AS name,
+  arg_min_null(m.original_name, (-epoch_us(landed_at), rr, idx, id)) AS original_name,
+  arg_min_null(m.gender, (-epoch_us(landed_at), rr, idx, id)) AS gender,
+  arg_min_null(m.known_for_department, (-epoch_us(landed_at), rr, idx, id)) AS known_for_department,
   min(run_date) AS first_seen, count(DISTINCT id) AS movies,
   count(DISTINCT id) FILTER (WHERE role = 'cast') AS as_cast,
   count(DISTINCT id) FILTER (WHERE role = 'crew') AS as_crew

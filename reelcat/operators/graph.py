@@ -223,3 +223,70 @@ def coactor_pairs(edges: DataFrame) -> DataFrame:
         .groupBy("actor_a", "actor_b")
         .agg(F.count_distinct("title").alias("shared"))
     )
+
+
+# DuckDB oracles over the store and the loaded graph tables.
+def _with_edges(body: str) -> str:
+    from reelcat.operators.pairs import ACTOR_MOVIE_PAIRS_SQL
+
+    return (
+        f"WITH pairs AS ({ACTOR_MOVIE_PAIRS_SQL}),\n"
+        "edges AS (SELECT DISTINCT actor AS src, title AS dst FROM pairs "
+        "WHERE actor IS NOT NULL AND title IS NOT NULL)" + body
+    )
+
+
+GRAPH_BUILD_SQL = _with_edges(" SELECT src, dst, 'ACTED_IN' AS relationship FROM edges")
+
+ACTOR_DEGREE_SQL = _with_edges(" SELECT src AS actor, count(DISTINCT dst) AS movies FROM edges GROUP BY src")
+
+TOP_ACTORS_SQL = _with_edges(
+    """, d AS (SELECT src AS actor, count(DISTINCT dst) AS movies FROM edges GROUP BY src)
+SELECT row_number() OVER (ORDER BY movies DESC, actor)::INT AS rank, actor, movies
+FROM d ORDER BY movies DESC, actor LIMIT 20"""
+)
+
+COACTOR_PAIRS_SQL = _with_edges(
+    """ SELECT a.src AS actor_a, b.src AS actor_b, count(DISTINCT a.dst) AS shared
+FROM edges a JOIN edges b ON a.dst = b.dst AND a.src < b.src GROUP BY ALL"""
+)
+
+_LOADED_SQL = """,
+le AS (SELECT DISTINCT s.key AS src, d.key AS dst FROM graph_edges e
+       JOIN graph_nodes s ON s.node_id = e.src_node JOIN graph_nodes d ON d.node_id = e.dst_node
+       WHERE e.relationship = 'ACTED_IN')"""
+
+GRAPH_MERGE_SQL = _with_edges(
+    _LOADED_SQL
+    + """
+SELECT DISTINCT 'Movie' AS label, title AS key, NULL AS src, NULL AS dst FROM pairs
+WHERE title IS NOT NULL AND title NOT IN (SELECT key FROM graph_nodes WHERE label = 'Movie')
+UNION ALL
+SELECT DISTINCT 'Actor', actor, NULL, NULL FROM pairs
+WHERE actor IS NOT NULL AND actor NOT IN (SELECT key FROM graph_nodes WHERE label = 'Actor')
+UNION ALL
+SELECT 'ACTED_IN', NULL, src, dst FROM edges WHERE (src, dst) NOT IN (SELECT (src, dst) FROM le)"""
+)
+
+GRAPH_STALE_ELEMENTS_SQL = _with_edges(
+    _LOADED_SQL
+    + """
+SELECT DISTINCT label, key, NULL AS src, NULL AS dst FROM graph_nodes
+WHERE (label = 'Movie' AND key NOT IN (SELECT title FROM pairs WHERE title IS NOT NULL))
+   OR (label = 'Actor' AND key NOT IN (SELECT actor FROM pairs WHERE actor IS NOT NULL))
+UNION ALL
+SELECT 'ACTED_IN', NULL, src, dst FROM le WHERE (src, dst) NOT IN (SELECT (src, dst) FROM edges)"""
+)
+
+GRAPH_INTEGRITY_SQL = """
+SELECT 'duplicate_key' AS problem, label || '|' || key AS subject, count(*) AS n
+FROM graph_nodes GROUP BY label, key HAVING count(*) >= 2
+UNION ALL
+SELECT 'duplicate_edge', s.key || '|' || d.key, count(*) FROM graph_edges e
+JOIN graph_nodes s ON s.node_id = e.src_node JOIN graph_nodes d ON d.node_id = e.dst_node
+WHERE e.relationship = 'ACTED_IN' GROUP BY s.key, d.key HAVING count(*) >= 2
+UNION ALL
+SELECT 'dangling_edge', e.edge_id::VARCHAR, 1 FROM graph_edges e
+WHERE e.src_node NOT IN (SELECT node_id FROM graph_nodes WHERE label = 'Actor')
+   OR e.dst_node NOT IN (SELECT node_id FROM graph_nodes WHERE label = 'Movie')
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelcat import schemas
 from reelcat.functions.dates import date_to_utc_midnight, parse_day_text
 from reelcat.functions.nested import trim_cast, trim_crew
-from reelcat.operators.listings import RUN, listings
+from reelcat.operators.listings import LISTED_CTES, RUN, listings
 
 LISTING_ORDER = ["run_date", "feed", "request_page", "position"]
 
@@ -175,3 +175,107 @@ def backfill_credit_repairs(appended: DataFrame, latest: DataFrame) -> DataFrame
     return targets.join(
         latest.where(F.col("cast").isNotNull()).select("id", "cast", "crew", "landed_at"), "id"
     )
+
+
+# DuckDB oracles. ``__LISTED__`` stands for the shared listing CTEs.
+_STORE_ROW_SQL = """
+  m.id AS id, m.adult AS adult, m.backdrop_path AS backdrop_path,
+  CASE WHEN len(c."cast") > 0 THEN list_transform(c."cast", lambda x: {'known_for_department': x.known_for_department,
+       'original_name': x.original_name}) END AS "cast",
+  CASE WHEN len(c.crew) > 0 THEN list_transform(c.crew, lambda x: {'job': x.job, 'original_name': x.original_name})
+       END AS crew,
+  n.run_date::TIMESTAMP AS created_at, m.genre_ids AS genre_ids, m.media_type AS media_type,
+  m.original_language AS original_language, m.original_title AS original_title, m.overview AS overview,
+  m.popularity AS popularity, m.poster_path AS poster_path,
+  CASE WHEN regexp_full_match(m.release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN try_strptime(m.release_date, '%Y-%m-%d') END AS release_date,
+  m.title AS title, m.video AS video, m.vote_average AS vote_average, m.vote_count AS vote_count,
+  n.run_date AS ingest_date
+"""
+
+_RUN_CREDITS_SQL = """
+cr AS (SELECT id, feed, run_date, "cast", crew FROM movie_credits WHERE id IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY id, feed, run_date ORDER BY landed_at DESC) = 1)
+"""
+
+_BACKFILL_CTES = (
+    "__LISTED__,"
+    + """
+first AS (SELECT * FROM listed WHERE first_in_run
+          QUALIFY row_number() OVER (PARTITION BY m.id ORDER BY run_date, feed, request_page, position) = 1),
+n AS (SELECT * FROM first WHERE m.id NOT IN (SELECT id FROM movie_store)),"""
+    + _RUN_CREDITS_SQL
+    + """,
+backfill AS (SELECT n.feed AS feed, """
+    + _STORE_ROW_SQL
+    + """ FROM n LEFT JOIN cr c ON c.id = n.m.id AND c.feed = n.feed AND c.run_date = n.run_date)
+"""
+).replace("__LISTED__", LISTED_CTES)
+
+_STORE_COLUMNS_SQL = (
+    'id, adult, backdrop_path, "cast", crew, created_at, genre_ids, media_type, original_language, '
+    "original_title, overview, popularity, poster_path, release_date, title, video, vote_average, "
+    "vote_count, ingest_date"
+)
+
+INGEST_BACKFILL_SQL = f"WITH {_BACKFILL_CTES} SELECT {_STORE_COLUMNS_SQL} FROM backfill"
+
+INGEST_RUN_SQL = (
+    "WITH __LISTED__,"
+    + """
+run AS (SELECT run_date, feed FROM feed_pages ORDER BY run_date, feed LIMIT 1),
+n AS (SELECT l.* FROM listed l JOIN run USING (run_date, feed)
+      WHERE first_in_run AND m.id NOT IN (SELECT id FROM movie_store)),"""
+    + _RUN_CREDITS_SQL
+    + ", rows AS (SELECT "
+    + _STORE_ROW_SQL
+    + """ FROM n LEFT JOIN cr c ON c.id = n.m.id AND c.feed = n.feed AND c.run_date = n.run_date)
+SELECT * FROM rows"""
+).replace("__LISTED__", LISTED_CTES)
+
+BATCH_READINESS_SQL = f"""
+WITH {_BACKFILL_CTES},
+days AS (SELECT unnest(generate_series(min(run_date)::TIMESTAMP, max(run_date)::TIMESTAMP, INTERVAL 1 DAY))::DATE AS d
+         FROM feed_pages),
+c AS (SELECT ingest_date, count(*) AS n FROM backfill GROUP BY ingest_date)
+SELECT d AS ingest_date, coalesce(n, 0) AS rows, coalesce(n, 0) > 0 AS ready
+FROM days LEFT JOIN c ON c.ingest_date = days.d
+"""
+
+STAGE_AUDIT_SQL = f"""
+WITH {_BACKFILL_CTES},
+runs AS (SELECT DISTINCT feed, run_date FROM feed_pages),
+landed AS (SELECT p.feed, p.run_date, count(*) AS rows,
+                  (SELECT count(DISTINCT x.id) FROM (SELECT unnest(q.results) AS x FROM feed_pages q
+                     WHERE q.feed = p.feed AND q.run_date = p.run_date)) AS distinct_ids
+           FROM feed_pages p GROUP BY p.feed, p.run_date),
+kept_c AS (SELECT feed, run_date, count(*) AS rows, count(DISTINCT m.id) AS distinct_ids FROM listed GROUP BY ALL),
+firsts AS (SELECT feed, run_date, count(*) AS rows, count(DISTINCT m.id) AS distinct_ids FROM listed
+           WHERE first_in_run GROUP BY ALL),
+news AS (SELECT feed, ingest_date AS run_date, count(*) AS rows, count(DISTINCT id) AS distinct_ids
+         FROM backfill GROUP BY ALL),
+cred AS (SELECT feed, ingest_date AS run_date, count(*) AS rows, count(DISTINCT id) AS distinct_ids
+         FROM backfill WHERE "cast" IS NOT NULL GROUP BY ALL),
+st AS (SELECT 'landed' AS stage, * FROM landed UNION ALL SELECT 'kept', * FROM kept_c
+       UNION ALL SELECT 'first', * FROM firsts UNION ALL SELECT 'new', * FROM news
+       UNION ALL SELECT 'credited', * FROM cred),
+stages AS (SELECT unnest(['landed', 'kept', 'first', 'new', 'credited']) AS stage)
+SELECT r.feed, r.run_date, s.stage, coalesce(st.rows, 0)::BIGINT AS rows,
+       coalesce(st.distinct_ids, 0)::BIGINT AS distinct_ids
+FROM runs r CROSS JOIN stages s
+LEFT JOIN st ON st.feed = r.feed AND st.run_date = r.run_date AND st.stage = s.stage
+"""
+
+BACKFILL_MISSING_CREDITS_SQL = f"""
+WITH {_BACKFILL_CTES},
+cur AS (SELECT * FROM movie_credits WHERE id IS NOT NULL AND success IS DISTINCT FROM false
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC) = 1)
+SELECT b.id,
+  list_transform(cur."cast", lambda x: {{'known_for_department': x.known_for_department,
+       'original_name': x.original_name}}) AS "cast",
+  CASE WHEN len(cur.crew) > 0 THEN list_transform(cur.crew, lambda x: {{'job': x.job,
+       'original_name': x.original_name}}) END AS crew,
+  cur.landed_at
+FROM (SELECT DISTINCT id FROM backfill WHERE "cast" IS NULL) b JOIN cur ON cur.id = b.id
+WHERE len(cur."cast") > 0
+"""

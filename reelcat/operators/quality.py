@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelcat.functions.dates import day_text_to_date
 from reelcat.operators.listings import (
+    LISTED_CTES,
     PAGE_KEY,
     RUN,
     listing_elements,
@@ -104,3 +105,49 @@ def late_landings(pages: DataFrame, credits: DataFrame) -> DataFrame:
         )
 
     return late(pages, "feed_pages").unionByName(late(credits, "movie_credits"))
+
+
+LISTING_VALIDATION_SQL = f"""
+WITH {LISTED_CTES},
+e AS (SELECT *, CASE WHEN m.id IS NOT NULL THEN row_number() OVER (PARTITION BY feed, run_date, m.id
+                      ORDER BY request_page, position) = 1 END AS fir FROM elems),
+v AS (
+  SELECT *, 'null_id' AS rule FROM e WHERE m.id IS NULL
+  UNION ALL SELECT *, 'null_title' FROM e WHERE m.title IS NULL
+  UNION ALL SELECT *, 'empty_release_date' FROM e WHERE m.release_date = ''
+  UNION ALL SELECT *, 'bad_release_date' FROM e WHERE m.release_date <> '' AND NOT coalesce(
+      regexp_full_match(m.release_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+      AND try_strptime(m.release_date, '%Y-%m-%d') IS NOT NULL, false)
+  UNION ALL SELECT *, 'vote_average_range' FROM e WHERE m.vote_average < 0 OR m.vote_average > 10
+  UNION ALL SELECT *, 'negative_vote_count' FROM e WHERE m.vote_count < 0
+  UNION ALL SELECT *, 'media_type' FROM e WHERE m.media_type IS DISTINCT FROM 'movie'
+  UNION ALL SELECT *, 'repeat_in_run' FROM e WHERE fir = false)
+SELECT feed, run_date, request_page, position, rule FROM v
+"""
+
+LANDING_QUARANTINE_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY feed, run_date, request_page
+                               ORDER BY _corrupt_record IS NOT NULL, landed_at) AS copy_rank
+  FROM feed_pages),
+stops AS (SELECT feed, run_date, min(request_page) FILTER (WHERE success = false AND copy_rank = 1) AS stop_page
+          FROM ranked GROUP BY ALL),
+r AS (SELECT ranked.*, CASE
+        WHEN _corrupt_record IS NOT NULL THEN 'unparsed'
+        WHEN success = false THEN 'failed'
+        WHEN copy_rank > 1 THEN 'duplicate'
+        WHEN request_page >= 25 OR request_page > coalesce(stop_page, 2147483647) THEN 'after_stop' END AS reason
+      FROM ranked JOIN stops USING (feed, run_date))
+SELECT 'feed_pages' AS source, feed, run_date, request_page, landed_at, reason FROM r WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'movie_credits', feed, run_date, NULL::INT, landed_at, 'error_body' FROM movie_credits
+WHERE id IS NULL OR success = false
+"""
+
+LATE_LANDINGS_SQL = """
+WITH l AS (
+  SELECT 'feed_pages' AS source, feed, run_date, (landed_at AT TIME ZONE 'UTC')::DATE - run_date AS d FROM feed_pages
+  UNION ALL
+  SELECT 'movie_credits', feed, run_date, (landed_at AT TIME ZONE 'UTC')::DATE - run_date FROM movie_credits)
+SELECT source, feed, run_date, count(*) AS late_rows, max(d)::INT AS max_days_late FROM l WHERE d > 0 GROUP BY ALL
+"""

@@ -420,7 +420,7 @@ SELECT run_date, feed_a, feed_b, common, common / (n_a + n_b - common) AS jaccar
 DAYS_TO_TREND_SQL = f"""
 WITH {LISTED_CTES},
 f AS (SELECT m.id AS id, min(run_date) AS first_run_date,
-             arg_min(m.release_date, (run_date, feed, request_page, position)) AS r
+             arg_min_null(m.release_date, (run_date, feed, request_page, position)) AS r
       FROM listed GROUP BY m.id),
 v AS (SELECT id, first_run_date,
              CASE WHEN regexp_full_match(r, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(r, '%Y-%m-%d')::DATE END AS release
@@ -431,8 +431,8 @@ SELECT id, release, first_run_date, (first_run_date - release)::INT AS days FROM
 MOVIE_SCD2_HISTORY_SQL = f"""
 WITH {LISTED_CTES},
 d AS (SELECT m.id AS id, run_date,
-             arg_max(m.title, (feed, request_page, position)) AS title,
-             arg_max(m.vote_average, (feed, request_page, position)) AS vote_average
+             arg_max_null(m.title, (feed, request_page, position)) AS title,
+             arg_max_null(m.vote_average, (feed, request_page, position)) AS vote_average
       FROM listed GROUP BY m.id, run_date),
 l AS (SELECT *, lag(run_date) OVER w AS p_date, lag(title) OVER w AS p_title,
              lag(vote_average) OVER w AS p_va
@@ -450,10 +450,10 @@ WITH {LISTED_CTES},
 st AS (SELECT * FROM movie_store
        QUALIFY row_number() OVER (PARTITION BY id ORDER BY created_at, title NULLS LAST, popularity NULLS LAST) = 1),
 l AS (SELECT m.id AS id,
-             arg_max(m.title, (run_date, feed, request_page, position)) AS title,
-             arg_max(m.popularity, (run_date, feed, request_page, position)) AS popularity,
-             arg_max(m.vote_average, (run_date, feed, request_page, position)) AS vote_average,
-             arg_max(m.vote_count, (run_date, feed, request_page, position)) AS vote_count,
+             arg_max_null(m.title, (run_date, feed, request_page, position)) AS title,
+             arg_max_null(m.popularity, (run_date, feed, request_page, position)) AS popularity,
+             arg_max_null(m.vote_average, (run_date, feed, request_page, position)) AS vote_average,
+             arg_max_null(m.vote_count, (run_date, feed, request_page, position)) AS vote_count,
              max(run_date) AS stats_date
       FROM listed GROUP BY m.id)
 SELECT coalesce(st.id, l.id) AS id,

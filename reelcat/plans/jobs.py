@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from reelcat import schemas
 from reelcat.operators import credits, graph, ingest, listings, pairs, quality, store_ops, trending
-from reelcat.session import fresh_dir, read_table, use_utc
+from reelcat.plans import daily
+from reelcat.session import fresh_dir, read_table, table_path, unique_name, use_utc
+from reelcat.sources import csv_handover, snapshot, warehouse
 from reelcat.sources.store import append_to_store, scan_store
 
 
@@ -189,14 +191,6 @@ def conform_legacy_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Ingest -----------------------------------------------------------------------
 
 
-def first_run(pages: DataFrame) -> tuple[str, object]:
-    """The earliest landed run as (feed, run_date): the next daily run after the store."""
-    row = pages.agg(F.min(F.struct("run_date", "feed")).alias("r")).first()["r"]
-    if row is None:
-        raise ValueError("no landed pages")
-    return row["feed"], row["run_date"]
-
-
 def ingest_run(spark: SparkSession, tables_dir: str, feed: str | None = None, day=None) -> DataFrame:
     """Daily ingest of one run (default: the earliest landed run).
 
@@ -207,7 +201,7 @@ def ingest_run(spark: SparkSession, tables_dir: str, feed: str | None = None, da
     """
     pages, creds = _pages(spark, tables_dir), _credits(spark, tables_dir)
     if feed is None or day is None:
-        feed, day = first_run(pages)
+        feed, day = daily.first_run_of(pages)
     out = fresh_dir(spark, "ingest-run")
     in_run = (F.col("feed") == feed) & (F.col("run_date") == F.lit(day).cast("date"))
     quality.landing_quarantine(pages.where(in_run), creds.where(in_run), with_raw=True).write.parquet(
@@ -364,3 +358,91 @@ def movie_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def popularity_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-day popularity forecast for every trending movie."""
     return trending.popularity_forecast(_history(spark, tables_dir))
+
+
+# Snapshots, warehouse table and hand-overs ------------------------------------
+
+
+def export_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the store as a JSON snapshot with $date-wrapped dates; returns it decoded."""
+    out = fresh_dir(spark, "snapshot")
+    snapshot.export_snapshot(_store(spark, tables_dir), f"{out}/snapshot")
+    parsed = snapshot.parse_snapshot_text(snapshot.read_snapshot_folder(spark, f"{out}/snapshot"))
+    return snapshot.decode_documents(parsed)
+
+
+def publish_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish landed snapshot lines: decode, write Snappy Parquet, create or load the table.
+
+    Unparseable lines go to a quarantine folder with their line_id. Returns the
+    table's rows after loading into a new, empty table.
+    """
+    out = fresh_dir(spark, "publish")
+    lines = read_table(use_utc(spark), tables_dir, "snapshot_lines")
+    parsed = snapshot.parse_snapshot_text(lines, "line")
+    parsed.where("bad_line").select("line_id", "object_key", "line_no", "line").write.parquet(
+        f"{out}/quarantine"
+    )
+    docs = snapshot.decode_documents(parsed.where(~F.col("bad_line")), keep=("line_id",))
+    docs.write.option("compression", "snappy").mode("overwrite").parquet(f"{out}/staging")
+    staged = spark.read.parquet(f"{out}/staging")
+    table = warehouse.create_or_load(
+        spark, staged, unique_name("warehouse"), "movies", f"{out}/warehouse",
+        comment="Movies published from a store snapshot",
+    )
+    return spark.table(table).select("line_id", *schemas.MOVIE_COLUMNS)
+
+
+def store_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the store into a catalog table partitioned by ingest day and media type."""
+    out = fresh_dir(spark, "warehouse")
+    table = warehouse.create_or_load(
+        spark,
+        _store(spark, tables_dir),
+        unique_name("warehouse"),
+        "movies",
+        out,
+        partition_by=("ingest_date", "media_type"),
+        comment="Movie store by ingest day and media type",
+    )
+    return spark.table(table).select(*schemas.STORE_COLUMNS)
+
+
+def pairs_csv_handover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the pair list as CSV with a header and read the folder back by header name."""
+    out = fresh_dir(spark, "pairs-csv")
+    csv_handover.write_csv(actor_movie_pairs(spark, tables_dir), out)
+    return csv_handover.read_csv(spark, out, schemas.PAIRS)
+
+
+def store_day_slice(spark: SparkSession, tables_dir: str, day=None, media_type: str = "movie") -> DataFrame:
+    """One ingest day's movies of one media type (default: the store's latest day)."""
+    store = _store(spark, tables_dir)
+    if day is None:
+        day = store.agg(F.max("ingest_date")).first()[0]
+    return store_ops.day_slice(store, day, media_type)
+
+
+def graph_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write movie vertices, actor vertices and ACTED_IN edges; returns the edges."""
+    out = fresh_dir(spark, "graph")
+    pair_list = actor_movie_pairs(spark, tables_dir)
+    graph.movie_vertices(pair_list).write.parquet(f"{out}/movie_vertices")
+    graph.actor_vertices(pair_list).write.parquet(f"{out}/actor_vertices")
+    graph.acted_in_edges(pair_list).write.parquet(f"{out}/edges")
+    return spark.read.parquet(f"{out}/edges").select("src", "dst", "relationship")
+
+
+def daily_end_to_end(spark: SparkSession, tables_dir: str, feed: str | None = None, day=None) -> DataFrame:
+    """One scheduled day (default: the earliest landed run) end to end; returns the pair list."""
+    pages = _pages(spark, tables_dir)
+    if feed is None or day is None:
+        feed, day = daily.first_run_of(pages)
+    inputs = daily.DailyInputs(
+        pages=pages,
+        credits=_credits(spark, tables_dir),
+        base_store=table_path(tables_dir, "movie_store"),
+        graph_nodes=_nodes(spark, tables_dir),
+        graph_edges=_edges(spark, tables_dir),
+    )
+    return daily.run_day(spark, inputs, fresh_dir(spark, "daily"), feed, day)
