@@ -12,7 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcat import schemas
-from reelcat.operators import credits, graph, ingest, listings, pairs, quality, store_ops, trending
+from reelcat.operators import (
+    credits,
+    graph,
+    graph_algos,
+    ingest,
+    listings,
+    pairs,
+    quality,
+    similarity,
+    store_ops,
+    trending,
+)
 from reelcat.plans import daily
 from reelcat.session import fresh_dir, read_table, table_path, unique_name, use_utc
 from reelcat.sources import csv_handover, snapshot, warehouse
@@ -446,3 +457,47 @@ def daily_end_to_end(spark: SparkSession, tables_dir: str, feed: str | None = No
         graph_edges=_edges(spark, tables_dir),
     )
     return daily.run_day(spark, inputs, fresh_dir(spark, "daily"), feed, day)
+
+
+# Graph algorithms and similarity ----------------------------------------------
+
+
+def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of the actor-movie graph, labelled by their smallest vertex."""
+    return graph_algos.connected_components(_built_edges(spark, tables_dir))
+
+
+def actor_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of every actor and movie vertex in the undirected graph."""
+    return graph_algos.pagerank(_built_edges(spark, tables_dir))
+
+
+def degrees_of_separation(spark: SparkSession, tables_dir: str, actor: str | None = None) -> DataFrame:
+    """Co-star distance from one actor (default: the actor with the most movies)."""
+    edges = _built_edges(spark, tables_dir)
+    if actor is None:
+        top = graph.top_actors(graph.actor_degree(edges), 1).first()
+        if top is None:
+            return spark.createDataFrame([], "actor string, distance int")
+        actor = top["actor"]
+    return graph_algos.degrees_of_separation(edges, actor)
+
+
+def coactor_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per actor, the number of co-star triangles it belongs to."""
+    return graph_algos.coactor_triangles(_built_edges(spark, tables_dir))
+
+
+def actor_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities of frequent co-stars by label propagation."""
+    return graph_algos.actor_communities(_built_edges(spark, tables_dir))
+
+
+def similar_movies_by_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each stored movie, the five movies whose casts overlap it most."""
+    return similarity.similar_by_cast(_store(spark, tables_dir))
+
+
+def similar_movies_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of stored movies with strongly overlapping casts, by MinHash LSH."""
+    return similarity.similar_pairs_approx(_store(spark, tables_dir))
