@@ -28,6 +28,8 @@ from reelcat.plans import daily
 from reelcat.session import fresh_dir, read_table, table_path, unique_name, use_utc
 from reelcat.sources import csv_handover, snapshot, warehouse
 from reelcat.sources.store import append_to_store, scan_store
+from reelcat.streaming import credits_upsert, landing_counts
+from reelcat.streaming.ingest_stream import IngestStream
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -501,3 +503,46 @@ def similar_movies_by_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_movies_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of stored movies with strongly overlapping casts, by MinHash LSH."""
     return similarity.similar_pairs_approx(_store(spark, tables_dir))
+
+
+# Streaming --------------------------------------------------------------------
+
+
+def _stream_path(tables_dir: str, name: str) -> str:
+    """A glob over a table's file or folder, as file streams need a folder or pattern."""
+    return f"{table_path(tables_dir, name)}*"
+
+
+def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streaming ingest over everything landed; returns the appended rows."""
+    job = IngestStream(
+        spark=use_utc(spark),
+        pages_path=_stream_path(tables_dir, "feed_pages"),
+        credits_path=_stream_path(tables_dir, "movie_credits"),
+        store_paths=(table_path(tables_dir, "movie_store"),),
+        work=fresh_dir(spark, "ingest-stream"),
+    )
+    job.run_available_now()
+    return job.appended()
+
+
+def stream_landing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed pages into hourly counts per feed; returns the counts table."""
+    work = fresh_dir(use_utc(spark), "landing-counts")
+    query = landing_counts.start_landing_counts(
+        spark, _stream_path(tables_dir, "feed_pages"), f"{work}/deltas", f"{work}/_checkpoint",
+        {"availableNow": True},
+    )
+    query.awaitTermination()
+    return landing_counts.landing_counts_table(spark, f"{work}/deltas")
+
+
+def stream_credits_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed credits into the current-credits table; returns the table."""
+    work = fresh_dir(use_utc(spark), "credits-latest")
+    query = credits_upsert.start_credits_upsert(
+        spark, _stream_path(tables_dir, "movie_credits"), f"{work}/log", f"{work}/_checkpoint",
+        {"availableNow": True},
+    )
+    query.awaitTermination()
+    return credits_upsert.current_credits(spark, f"{work}/log")
