@@ -5,6 +5,10 @@ backslash, and would make null and the empty string look alike. These options
 keep text exactly: quotes are doubled, whitespace is kept, null is written as
 ``\\N`` and the empty string as ``""``, and multi-line values are quoted and
 read back with ``multiLine``. The folder is read as a whole, by header name.
+
+Spark's CSV reader cannot tell a quoted empty field from an unquoted one, so
+null needs a token of its own; the exact text ``\\N`` is therefore reserved
+and reads back as null.
 """
 
 from pyspark.sql import DataFrame, SparkSession

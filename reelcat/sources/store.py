@@ -8,6 +8,7 @@ base snapshot plus a folder that ingest runs append to, partitioned by
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelcat import schemas
 from reelcat.session import read_parquet_if_exists
@@ -47,3 +48,19 @@ def append_to_store(rows: DataFrame, path: str) -> None:
         .partitionBy("ingest_date")
         .parquet(path)
     )
+
+
+def read_merged_store(spark: SparkSession, path: str) -> DataFrame:
+    """Read a store folder whose files differ in columns, merging their schemas.
+
+    Older files that lack later columns read those columns as null. The result
+    has the store's columns in the store's order.
+    """
+    merged = spark.read.option("mergeSchema", "true").parquet(path)
+    present = set(merged.columns)
+    return merged.select(
+        *[
+            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schemas.STORE.fields
+        ]
+    )
