@@ -186,7 +186,7 @@ def days_to_trend(listed: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_movies_per_day(listed: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_movies_per_day(listed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct movies listed per day over all feeds (HyperLogLog++)."""
     return listed.groupBy("run_date").agg(
         F.approx_count_distinct(F.col("m.id"), rsd).cast("double").alias("movies")

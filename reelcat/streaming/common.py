@@ -30,7 +30,7 @@ def write_batch(df: DataFrame, folder: str, batch_id) -> None:
 
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read every batch folder written by :func:`write_batch` (empty when none yet)."""
-    df = read_parquet_if_exists(spark, folder)
+    df = read_parquet_if_exists(spark, folder, schema)
     if df is None:
         return spark.createDataFrame([], schema)
     return df.select(*[f.name for f in schema.fields])

@@ -47,7 +47,8 @@ class IngestStream:
         return f"{self.work}/sink"
 
     def _staged(self, name: str, schema: T.StructType) -> DataFrame:
-        df = read_parquet_if_exists(self.spark, f"{self.work}/staged_{name}")
+        # An explicit schema: a folder another query has only just created reads as empty.
+        df = read_parquet_if_exists(self.spark, f"{self.work}/staged_{name}", schema)
         if df is None:
             return self.spark.createDataFrame([], schema)
         return df.select(*schema.fieldNames())
