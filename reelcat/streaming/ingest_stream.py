@@ -12,6 +12,10 @@ closes every run.
 
 Appends go to ``sink/emit_id=<n>`` and skip ids already in the store or the
 sink (an anti-join), so restarts and replays never repeat or rewrite a row.
+
+The work per batch is incremental: staged input is partitioned by run day, and
+each emission reads only the runs that closed since the previous emission
+(recorded in a small progress table), pruning older days at the file level.
 """
 
 import uuid
@@ -25,7 +29,7 @@ from reelcat import schemas
 from reelcat.operators.ingest import ingest_backfill
 from reelcat.session import read_parquet_if_exists
 from reelcat.sources.store import scan_store
-from reelcat.streaming.common import file_stream, write_batch
+from reelcat.streaming.common import file_stream
 
 SINK = T.StructType(schemas.STORE.fields + [T.StructField("emit_id", T.StringType())])
 
@@ -53,6 +57,23 @@ class IngestStream:
             return self.spark.createDataFrame([], schema)
         return df.select(*schema.fieldNames())
 
+    def _stage(self, name: str, batch: DataFrame, batch_id: int) -> None:
+        """Stage one batch under its own folder, partitioned by run day."""
+        (
+            batch.write.mode("overwrite")
+            .partitionBy("run_date")
+            .parquet(f"{self.work}/staged_{name}/batch_id={batch_id}")
+        )
+
+    def _emitted_upto(self, exclude_emit: str):
+        """Run day before which every run has been emitted, or None before the first emission."""
+        progress = read_parquet_if_exists(
+            self.spark, f"{self.work}/progress", T.StructType([T.StructField("upto", T.DateType())])
+        )
+        if progress is None:
+            return None
+        return progress.where(F.col("emit_id") != exclude_emit).agg(F.max("upto")).first()[0]
+
     def appended(self, exclude_emit: str | None = None) -> DataFrame:
         """Rows the job has appended so far (store columns)."""
         df = read_parquet_if_exists(self.spark, self.sink, SINK)
@@ -77,13 +98,18 @@ class IngestStream:
         """Append the new movies of all closed runs (or of every run with ``close_all``)."""
         if closed_before is None and not close_all:
             return
-        pages = self._staged("pages", schemas.PAGE)
+        in_window = F.lit(True)
+        lower = self._emitted_upto(emit_id)
+        if lower is not None:
+            in_window = in_window & (F.col("run_date") >= F.lit(lower))
         if not close_all:
-            pages = pages.where(F.col("run_date") < F.lit(closed_before))
+            in_window = in_window & (F.col("run_date") < F.lit(closed_before))
+        pages = self._staged("pages", schemas.PAGE).where(in_window)
+        creds = self._staged("credits", schemas.CREDITS).where(in_window)
         known = scan_store(self.spark, *self.store_paths).select("id").unionByName(
             self.appended(exclude_emit=emit_id).select("id")
         )
-        rows = ingest_backfill(pages, self._staged("credits", schemas.CREDITS), known)
+        rows = ingest_backfill(pages, creds, known)
         (
             rows.withColumn("emit_id", F.lit(emit_id))
             .write.mode("overwrite")
@@ -91,18 +117,20 @@ class IngestStream:
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.sink)
         )
+        if not close_all:
+            self.spark.createDataFrame([(closed_before,)], "upto date").write.mode("overwrite").parquet(
+                f"{self.work}/progress/emit_id={emit_id}"
+            )
 
     def _on_pages(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{self.work}/staged_pages", batch_id)
+        self._stage("pages", batch, batch_id)
         self.emit(f"b{batch_id:012d}", self._closed_before())
 
     def start(self, trigger: dict):
         """Start both staging streams; returns (credits query, pages query)."""
         credits = (
             file_stream(self.spark, self.credits_path, schemas.CREDITS, self.max_files)
-            .writeStream.foreachBatch(
-                lambda df, bid: write_batch(df, f"{self.work}/staged_credits", bid)
-            )
+            .writeStream.foreachBatch(lambda df, bid: self._stage("credits", df, bid))
             .option("checkpointLocation", f"{self.work}/_checkpoints/credits")
             .trigger(**trigger)
             .start()
