@@ -225,7 +225,7 @@ def coactor_pairs(edges: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB oracles over the store and the loaded graph tables.
+# Expected-result SQL for the tests (DuckDB dialect) over the store and the loaded graph.
 def _with_edges(body: str) -> str:
     from reelcat.operators.pairs import ACTOR_MOVIE_PAIRS_SQL
 

@@ -177,7 +177,7 @@ def backfill_credit_repairs(appended: DataFrame, latest: DataFrame) -> DataFrame
     )
 
 
-# DuckDB oracles. ``__LISTED__`` stands for the shared listing CTEs.
+# Expected-result SQL for the tests (DuckDB dialect); ``__LISTED__`` stands for the listing CTEs.
 _STORE_ROW_SQL = """
   m.id AS id, m.adult AS adult, m.backdrop_path AS backdrop_path,
   CASE WHEN len(c."cast") > 0 THEN list_transform(c."cast", lambda x: {'known_for_department': x.known_for_department,

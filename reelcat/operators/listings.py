@@ -102,7 +102,7 @@ def feed_listings(pages: DataFrame) -> DataFrame:
     )
 
 
-# Common table expressions for DuckDB oracles: kept elements (``elems``) and listings
+# Expected-result SQL for the tests (DuckDB dialect). Shared CTEs: kept elements (``elems``) and listings
 # with ``first_in_run`` (``listed``), each carrying the listed struct ``m``.
 LISTED_CTES = """
 ranked AS (
