@@ -176,17 +176,36 @@ def dual_role_people(credits: DataFrame) -> DataFrame:
 
 
 def credits_changes(credits: DataFrame) -> DataFrame:
-    """Names entering and leaving a movie's cast between successive landings."""
+    """Names entering and leaving a movie's cast between successive landings.
+
+    A movie's landings can be a hot group (the pinned blockbuster lands with
+    every listing), so the previous landing is found in two levels instead of
+    one window over all of a movie's landings: within each (id, UTC day), and
+    for a day's first landing, the last landing of the movie's previous day
+    from a per-day summary that holds one row per movie and day.
+    """
     names = sorted_distinct(F.transform(F.coalesce("cast", F.array()), lambda m: m["original_name"]))
     landings = (
         usable_credits(credits)
         .select("id", "landed_at", names.alias("names"))
         .groupBy("id", "landed_at")
         .agg(F.min("names").alias("names"))
+        .withColumn("day", F.to_date(F.col("landed_at")))
+    )
+    in_day = Window.partitionBy("id", "day").orderBy("landed_at")
+    within = landings.select(
+        "id",
+        "day",
+        "landed_at",
+        "names",
+        F.lag("names").over(in_day).alias("prev_in_day"),
     )
-    order = Window.partitionBy("id").orderBy("landed_at")
+    day_last = landings.groupBy("id", "day").agg(F.max_by("names", "landed_at").alias("last_names"))
+    by_day = Window.partitionBy("id").orderBy("day")
+    prev_day = day_last.select("id", "day", F.lag("last_names").over(by_day).alias("prev_day_names"))
     return (
-        landings.withColumn("prev", F.lag("names").over(order))
+        within.join(prev_day, ["id", "day"])
+        .withColumn("prev", F.coalesce("prev_in_day", "prev_day_names"))
         .where(F.col("prev").isNotNull() & (F.col("names") != F.col("prev")))
         .select(
             "id",

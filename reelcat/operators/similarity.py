@@ -33,6 +33,26 @@ def _jaccard(a, b):
     return inter / (F.size(a) + F.size(b) - inter)
 
 
+def top_k_per_key(scored: DataFrame, key: str, order: list, k: int, splits: int = 32) -> DataFrame:
+    """The first k rows per key in ``order``, as a two-phase top-k.
+
+    Rows are first ranked within (key, split) groups, split by a hash of the
+    whole row, and only each group's top k survive to the per-key ranking. A key
+    with a huge number of candidates is thus spread over ``splits`` tasks, and
+    the global top k is always among the survivors.
+    """
+    split = F.pmod(F.xxhash64(*scored.columns), F.lit(splits))
+    first = Window.partitionBy(key, "_split").orderBy(*order)
+    survivors = (
+        scored.withColumn("_split", split)
+        .withColumn("_r", F.row_number().over(first))
+        .where(F.col("_r") <= k)
+        .drop("_split", "_r")
+    )
+    final = Window.partitionBy(key).orderBy(*order)
+    return survivors.withColumn("rank", F.row_number().over(final).cast("int")).where(F.col("rank") <= k)
+
+
 def similar_by_cast(store: DataFrame, k: int = 5) -> DataFrame:
     """For each id, the k other ids with the highest cast Jaccard (ties by id)."""
     sets = cast_sets(store)
@@ -53,12 +73,8 @@ def similar_by_cast(store: DataFrame, k: int = 5) -> DataFrame:
             (F.col("inter") / (F.col("n") + F.col("n_other") - F.col("inter"))).alias("jaccard"),
         )
     )
-    order = Window.partitionBy("id").orderBy(F.col("jaccard").desc(), F.col("other_id"))
-    return (
-        scored.withColumn("rank", F.row_number().over(order).cast("int"))
-        .where(F.col("rank") <= k)
-        .select("id", "rank", "other_id", "jaccard")
-    )
+    order = [F.col("jaccard").desc(), F.col("other_id")]
+    return top_k_per_key(scored, "id", order, k).select("id", "rank", "other_id", "jaccard")
 
 
 def minhash_signatures(sets: DataFrame, num_hashes: int) -> DataFrame:
