@@ -166,6 +166,19 @@ def _counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def apply_credit_repairs(store: DataFrame, repairs: DataFrame) -> DataFrame:
+    """Store rows with cast and crew replaced for the repaired ids; other rows unchanged."""
+    fix = repairs.select(
+        "id", F.col("cast").alias("new_cast"), F.col("crew").alias("new_crew"), F.lit(True).alias("fixed")
+    )
+    return (
+        store.join(fix, "id", "left")
+        .withColumn("cast", F.when(F.col("fixed"), F.col("new_cast")).otherwise(F.col("cast")))
+        .withColumn("crew", F.when(F.col("fixed"), F.col("new_crew")).otherwise(F.col("crew")))
+        .select(*schemas.STORE_COLUMNS)
+    )
+
+
 def backfill_credit_repairs(appended: DataFrame, latest: DataFrame) -> DataFrame:
     """Cast and crew for newly stored movies that were stored without a cast.
 

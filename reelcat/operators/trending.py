@@ -259,34 +259,42 @@ def latest_listing_stats(listed: DataFrame) -> DataFrame:
     )
 
 
-def movie_stats_upsert(store: DataFrame, listed: DataFrame) -> DataFrame:
-    """The movie dimension after upserting the latest listed stats.
-
-    Stored ids keep their stored title; listed ones take the listing's stats.
-    Listed ids the store lacks are inserted with the listing's title.
-    """
-    stored = store_dedup(store).select(
+def stats_dimension(store: DataFrame) -> DataFrame:
+    """The movie dimension as first stored: one row per id with its stored stats."""
+    return store_dedup(store).select(
         "id",
-        F.col("title").alias("s_title"),
-        F.col("popularity").alias("s_popularity"),
-        F.col("vote_average").alias("s_vote_average"),
-        F.col("vote_count").alias("s_vote_count"),
-        F.col("ingest_date").alias("s_date"),
-        F.lit(True).alias("stored"),
+        "title",
+        "popularity",
+        "vote_average",
+        "vote_count",
+        F.col("ingest_date").alias("stats_date"),
     )
-    latest = latest_listing_stats(listed)
-    merged = stored.join(latest, "id", "full_outer")
-    listed_flag = F.col("stats_date").isNotNull()
-    return merged.select(
+
+
+def stats_updates(dimension: DataFrame, listed: DataFrame) -> DataFrame:
+    """Dimension rows to upsert from the latest listings.
+
+    Ids already in the dimension keep their title and take the listed stats;
+    unseen ids come in with the listing's title.
+    """
+    known = dimension.select("id", F.col("title").alias("known_title"), F.lit(True).alias("known"))
+    return latest_listing_stats(listed).join(known, "id", "left").select(
         "id",
-        F.when(F.col("stored"), F.col("s_title")).otherwise(F.col("title")).alias("title"),
-        F.when(listed_flag, F.col("popularity")).otherwise(F.col("s_popularity")).alias("popularity"),
-        F.when(listed_flag, F.col("vote_average")).otherwise(F.col("s_vote_average")).alias("vote_average"),
-        F.when(listed_flag, F.col("vote_count")).otherwise(F.col("s_vote_count")).alias("vote_count"),
-        F.coalesce("stats_date", "s_date").alias("stats_date"),
+        F.when(F.col("known"), F.col("known_title")).otherwise(F.col("title")).alias("title"),
+        "popularity",
+        "vote_average",
+        "vote_count",
+        "stats_date",
     )
 
 
+def movie_stats_upsert(store: DataFrame, listed: DataFrame) -> DataFrame:
+    """The movie dimension after upserting the latest listed stats (pure form)."""
+    dimension = stats_dimension(store)
+    updates = stats_updates(dimension, listed)
+    return dimension.join(updates.select("id"), "id", "left_anti").unionByName(updates)
+
+
 def popularity_forecast(history: DataFrame, min_points: int = 2) -> DataFrame:
     """Next-day popularity of each trending movie from a least-squares trend.
 

@@ -8,6 +8,8 @@ tables, CSV hand-overs) write into a fresh folder under the cluster's shared
 folder (``spark.checkpoint.dir``) and return what they read back.
 """
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from reelcat.operators import (
 )
 from reelcat.plans import daily
 from reelcat.session import fresh_dir, read_table, table_path, unique_name, use_utc
-from reelcat.sources import csv_handover, snapshot, warehouse
+from reelcat.sources import csv_handover, snapshot, tables, warehouse
 from reelcat.sources.store import append_to_store, scan_store
 from reelcat.streaming import credits_upsert, landing_counts
 from reelcat.streaming.ingest_stream import IngestStream
@@ -63,28 +65,47 @@ def feed_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Pair list and graph ----------------------------------------------------------
 
 
-def actor_movie_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which actors appear in which movies, one row per distinct (title, actor)."""
+def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.actor_movie_pairs(_store(spark, tables_dir))
 
 
+def actor_movie_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which actors appear in which movies, one row per distinct (title, actor).
+
+    The pair list is also handed over as CSV with a header under a fresh folder.
+    """
+    pair_list = _pairs(spark, tables_dir)
+    csv_handover.write_csv(pair_list, fresh_dir(spark, "pairs-csv"))
+    return pair_list
+
+
 def _built_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.acted_in_edges(actor_movie_pairs(spark, tables_dir))
+    return graph.acted_in_edges(_pairs(spark, tables_dir))
 
 
 def graph_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nodes and edges the loaded graph lacks, as the merge would append them."""
-    return graph.missing_elements(
-        actor_movie_pairs(spark, tables_dir),
-        _nodes(spark, tables_dir),
-        _edges(spark, tables_dir),
+    """Merge the store's pair list into the loaded graph; returns the missing elements.
+
+    New nodes and edges get fresh ids above the loaded ones and are appended to
+    graph tables under a fresh folder; loaded rows are never changed.
+    """
+    nodes, edges = _nodes(spark, tables_dir), _edges(spark, tables_dir)
+    out = fresh_dir(spark, "graph-merge")
+    graph.missing_elements(_pairs(spark, tables_dir), nodes, edges).write.parquet(f"{out}/missing")
+    missing = spark.read.parquet(f"{out}/missing")
+    loaded_at = datetime.now(timezone.utc).replace(tzinfo=None)
+    graph.assign_new_nodes(missing, nodes, loaded_at).write.mode("append").parquet(f"{out}/nodes")
+    all_nodes = nodes.unionByName(spark.read.parquet(f"{out}/nodes"))
+    graph.assign_new_edges(missing, all_nodes, edges, loaded_at).write.mode("append").parquet(
+        f"{out}/edges"
     )
+    return missing
 
 
 def graph_stale_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded nodes and edges the current store no longer produces."""
     return graph.stale_elements(
-        actor_movie_pairs(spark, tables_dir),
+        _pairs(spark, tables_dir),
         _nodes(spark, tables_dir),
         _edges(spark, tables_dir),
     )
@@ -119,8 +140,9 @@ def credits_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def people_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per credited person with current attributes and reach."""
-    return credits.people_dimension(_credits(spark, tables_dir))
+    """One row per credited person with current attributes and reach, merged into the people table."""
+    people = credits.people_dimension(_credits(spark, tables_dir))
+    return tables.upsert(spark, fresh_dir(spark, "people"), people, ["person_id"])
 
 
 def movie_people_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,8 +179,10 @@ def frequent_cast_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The store repaired to one row per id, its first stored version."""
-    return store_ops.store_dedup(_store(spark, tables_dir))
+    """The store rewritten with one row per id, its first stored version, as a new store folder."""
+    out = fresh_dir(spark, "store-dedup")
+    append_to_store(store_ops.store_dedup(_store(spark, tables_dir)), out)
+    return scan_store(spark, out)
 
 
 def store_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,23 +287,48 @@ def stage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_missing_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Credits for newly ingested movies stored without a cast, once they have landed."""
-    return ingest.backfill_credit_repairs(
-        _backfill_rows(spark, tables_dir), credits.credits_latest(_credits(spark, tables_dir))
+    """Repair newly ingested movies stored without a cast once their credits have landed.
+
+    The catch-up's rows are appended to a store folder; the repaired rows'
+    ingest days are then rewritten in place (dynamic partition overwrite), so
+    other days are untouched. Returns the repairs.
+    """
+    out = fresh_dir(spark, "backfill-credits")
+    append_to_store(_backfill_rows(spark, tables_dir), f"{out}/store")
+    appended = scan_store(spark, f"{out}/store")
+    repairs = ingest.backfill_credit_repairs(appended, credits.credits_latest(_credits(spark, tables_dir)))
+    repairs.write.parquet(f"{out}/repairs")
+    repairs = spark.read.parquet(f"{out}/repairs")
+    repaired = ingest.apply_credit_repairs(appended, repairs).checkpoint(eager=True)
+    (
+        repaired.select(*schemas.STORE_COLUMNS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ingest_date")
+        .parquet(f"{out}/store")
     )
+    return repairs.select("id", "cast", "crew", "landed_at")
 
 
 # Landing quality --------------------------------------------------------------
 
 
 def listing_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Field-rule violations of every kept listing."""
-    return quality.listing_validation(_pages(spark, tables_dir))
+    """Field-rule violations of every kept listing, written to a findings table."""
+    out = fresh_dir(spark, "findings")
+    quality.listing_validation(_pages(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed page or credits row the ingest cannot use, with the reason."""
-    return quality.landing_quarantine(_pages(spark, tables_dir), _credits(spark, tables_dir))
+    """Every landed page or credits row the ingest cannot use, with the reason.
+
+    The rows are written with their raw text to a quarantine folder.
+    """
+    out = fresh_dir(spark, "quarantine")
+    rows = quality.landing_quarantine(_pages(spark, tables_dir), _credits(spark, tables_dir), with_raw=True)
+    rows.write.parquet(out)
+    return spark.read.parquet(out).drop("raw")
 
 
 def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,8 +348,11 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The trending fact table: one row per movie per run with rank and stats."""
-    return trending.listing_history(_listed(spark, tables_dir))
+    """The trending fact table, written partitioned by run_date and read back."""
+    out = fresh_dir(spark, "listing-history")
+    facts = trending.listing_history(_listed(spark, tables_dir))
+    facts.write.partitionBy("run_date").parquet(out)
+    return spark.read.schema(facts.schema).parquet(out).select(*facts.columns)
 
 
 def movie_trending_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,13 +411,22 @@ def approx_popularity_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def movie_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type-2 history of each movie's listed title and vote average."""
-    return trending.movie_scd2_history(_listed(spark, tables_dir))
+    """Type-2 history of each movie's listed title and vote average, merged into the history table.
+
+    Versions are merged by (id, valid_from); a merged version that gained a
+    successor replaces its open row, which closes it.
+    """
+    versions = trending.movie_scd2_history(_listed(spark, tables_dir))
+    return tables.upsert(spark, fresh_dir(spark, "movie-history"), versions, ["id", "valid_from"])
 
 
 def movie_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The movie dimension with the latest listed stats upserted."""
-    return trending.movie_stats_upsert(_store(spark, tables_dir), _listed(spark, tables_dir))
+    """Upsert the latest listed stats into the movie dimension (seeded from the store)."""
+    out = fresh_dir(spark, "movie-stats")
+    tables.write_version(trending.stats_dimension(_store(spark, tables_dir)), out, 1)
+    dimension = tables.read_current(spark, out)
+    updates = trending.stats_updates(dimension, _listed(spark, tables_dir))
+    return tables.upsert(spark, out, updates, ["id"])
 
 
 def popularity_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -424,7 +485,7 @@ def store_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pairs_csv_handover(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the pair list as CSV with a header and read the folder back by header name."""
     out = fresh_dir(spark, "pairs-csv")
-    csv_handover.write_csv(actor_movie_pairs(spark, tables_dir), out)
+    csv_handover.write_csv(_pairs(spark, tables_dir), out)
     return csv_handover.read_csv(spark, out, schemas.PAIRS)
 
 
@@ -439,7 +500,7 @@ def store_day_slice(spark: SparkSession, tables_dir: str, day=None, media_type:
 def graph_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write movie vertices, actor vertices and ACTED_IN edges; returns the edges."""
     out = fresh_dir(spark, "graph")
-    pair_list = actor_movie_pairs(spark, tables_dir)
+    pair_list = _pairs(spark, tables_dir)
     graph.movie_vertices(pair_list).write.parquet(f"{out}/movie_vertices")
     graph.actor_vertices(pair_list).write.parquet(f"{out}/actor_vertices")
     graph.acted_in_edges(pair_list).write.parquet(f"{out}/edges")

@@ -110,3 +110,22 @@ def test_graph_merge_adds_nothing_the_second_time(spark):
     assert graph.missing_elements(pair_list, all_nodes, all_edges).count() == 0
     assert graph.stale_elements(pair_list, all_nodes, all_edges).count() == 0
     assert graph.integrity_findings(all_nodes, all_edges).count() == 0
+
+
+def test_credit_repairs_touch_only_target_rows(spark):
+    store = golden.golden_store(spark)
+    pages, creds = golden.golden_pages(spark), golden.golden_credits(spark)
+    appended = ingest.ingest_run(pages, creds, store, golden.FEED, golden.DAY)
+    # Made-up late credits for Beta (id 2), which was stored without a cast.
+    late = spark.createDataFrame(
+        [golden.credits_row(2, [golden.person("Flo", 16)], landed=golden.LANDED + dt.timedelta(days=2))],
+        creds.schema,
+    )
+    from reelcat.operators.credits import credits_latest
+
+    repairs = ingest.backfill_credit_repairs(appended, credits_latest(creds.unionByName(late)))
+    assert [r.id for r in repairs.collect()] == [2]
+    fixed = {r.id: r for r in ingest.apply_credit_repairs(appended, repairs).collect()}
+    before = {r.id: r for r in appended.collect()}
+    assert [m.original_name for m in fixed[2].cast] == ["Flo"]
+    assert all(fixed[i] == before[i] for i in before if i != 2)
