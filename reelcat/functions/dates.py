@@ -30,9 +30,18 @@ def date_to_utc_midnight(day: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * F.lit(86400))
 
 
-def parse_day_text(text: Column) -> Column:
-    """Landed ``yyyy-MM-dd`` text as a timestamp at midnight UTC, else null."""
-    return date_to_utc_midnight(day_text_to_date(text))
+def parse_day_text(text: Column, strict: bool = False) -> Column:
+    """Landed ``yyyy-MM-dd`` text as a timestamp at midnight UTC, else null.
+
+    With ``strict`` any non-null text that is not such a day fails the job
+    instead of becoming null.
+    """
+    day = day_text_to_date(text)
+    if strict:
+        day = F.when(text.isNull() | day.isNotNull(), day).otherwise(
+            F.raise_error(F.concat(F.lit("not a yyyy-MM-dd day: "), text))
+        )
+    return date_to_utc_midnight(day)
 
 
 def encode_ejson_date(ts: Column) -> Column:

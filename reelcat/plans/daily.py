@@ -20,6 +20,7 @@ from reelcat import schemas
 from reelcat.operators import graph, ingest, pairs
 from reelcat.session import unique_name
 from reelcat.sources import csv_handover, snapshot, warehouse
+from reelcat.sources.parquet import write_snappy_parquet
 from reelcat.sources.store import append_to_store, scan_store
 
 
@@ -50,7 +51,7 @@ def run_day(spark: SparkSession, inputs: DailyInputs, out: str, feed: str, day)
     snapshot.export_snapshot(store, f"{out}/snapshot")
     parsed = snapshot.parse_snapshot_text(snapshot.read_snapshot_folder(spark, f"{out}/snapshot"))
     docs = snapshot.decode_documents(parsed.where(~F.col("bad_line")))
-    docs.write.mode("overwrite").option("compression", "snappy").parquet(f"{out}/staging")
+    write_snappy_parquet(docs, f"{out}/staging")
     staged = spark.read.schema(schemas.MOVIE).parquet(f"{out}/staging")
     table = warehouse.create_or_load(
         spark,

@@ -29,6 +29,7 @@ from reelcat.operators import (
 from reelcat.plans import daily
 from reelcat.session import fresh_dir, read_table, table_path, unique_name, use_utc
 from reelcat.sources import csv_handover, snapshot, tables, warehouse
+from reelcat.sources.parquet import write_snappy_parquet
 from reelcat.sources.store import append_to_store, scan_store
 from reelcat.streaming import credits_upsert, landing_counts
 from reelcat.streaming.ingest_stream import IngestStream
@@ -458,7 +459,7 @@ def publish_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{out}/quarantine"
     )
     docs = snapshot.decode_documents(parsed.where(~F.col("bad_line")), keep=("line_id",))
-    docs.write.option("compression", "snappy").mode("overwrite").parquet(f"{out}/staging")
+    write_snappy_parquet(docs, f"{out}/staging")
     staged = spark.read.parquet(f"{out}/staging")
     table = warehouse.create_or_load(
         spark, staged, unique_name("warehouse"), "movies", f"{out}/warehouse",

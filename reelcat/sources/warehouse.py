@@ -43,6 +43,14 @@ def table_exists(spark: SparkSession, database: str, table: str) -> bool:
     return spark.catalog.tableExists(table, database)
 
 
+def scan_table(spark: SparkSession, table: str, columns: list[str] | None = None, where=None) -> DataFrame:
+    """Read a catalog table with an optional projection and filter (pushed to the scan)."""
+    df = spark.table(table)
+    if where is not None:
+        df = df.where(where)
+    return df.select(*columns) if columns else df
+
+
 def load_unseen(spark: SparkSession, rows: DataFrame, table: str, key: str = "id") -> None:
     """Append the rows whose key the table does not hold yet.
 

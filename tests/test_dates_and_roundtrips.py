@@ -108,3 +108,36 @@ def test_normalized_titles():
     assert normalize_title_text("Café") == normalize_title_text("Café")
     assert normalize_title_text("STRASSE") == normalize_title_text("straße")
     assert normalize_title_text(None) is None
+
+
+def test_strict_day_parsing_fails_on_bad_text(spark):
+    good = spark.createDataFrame([("2023-07-19",), (None,)], "t string")
+    assert [r.d for r in good.select(parse_day_text(F.col("t"), strict=True).alias("d")).collect()] == [
+        dt.datetime(2023, 7, 19),
+        None,
+    ]
+    bad = spark.createDataFrame([("2023-02-30",)], "t string")
+    with pytest.raises(Exception, match="not a yyyy-MM-dd day"):
+        bad.select(parse_day_text(F.col("t"), strict=True)).collect()
+
+
+def test_conform_and_update_where(spark):
+    from reelcat.operators.store_ops import conform_to, update_where
+
+    df = spark.createDataFrame([(2, "b"), (1, "a")], "title_len int, id string")
+    from pyspark.sql import types as T
+
+    target = T.StructType([T.StructField("id", T.StringType()), T.StructField("extra", T.StringType())])
+    conformed = conform_to(df, target)
+    assert conformed.columns == ["id", "extra"] and conformed.where("extra IS NULL").count() == 2
+    updated = update_where(df, F.col("id") == "a", {"title_len": F.lit(9)})
+    assert sorted(map(tuple, updated.collect())) == [(2, "b"), (9, "a")]
+
+
+def test_snappy_parquet_with_legacy_layout(spark, scratch):
+    from reelcat.sources.parquet import write_snappy_parquet
+
+    df = golden.golden_store(spark)
+    write_snappy_parquet(df, f"{scratch}/p", legacy_format=True)
+    assert spark.conf.get("spark.sql.parquet.writeLegacyFormat") == "false"
+    assert spark.read.parquet(f"{scratch}/p").select(*schemas.STORE_COLUMNS).exceptAll(df).count() == 0
