@@ -182,8 +182,9 @@ def frequent_cast_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store rewritten with one row per id, its first stored version, as a new store folder."""
     out = fresh_dir(spark, "store-dedup")
-    append_to_store(store_ops.store_dedup(_store(spark, tables_dir)), out)
-    return scan_store(spark, out)
+    deduped = store_ops.store_dedup(_store(spark, tables_dir))
+    append_to_store(deduped, out)
+    return deduped
 
 
 def store_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -352,7 +353,7 @@ def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trending fact table, written partitioned by run_date and read back."""
     out = fresh_dir(spark, "listing-history")
     facts = trending.listing_history(_listed(spark, tables_dir))
-    facts.write.partitionBy("run_date").parquet(out)
+    facts.hint("rebalance", "run_date").write.partitionBy("run_date").parquet(out)
     return spark.read.schema(facts.schema).parquet(out).select(*facts.columns)
 
 

@@ -41,9 +41,15 @@ def scan_store(
 
 
 def append_to_store(rows: DataFrame, path: str) -> None:
-    """Append rows to a store folder, partitioned by ingest day."""
+    """Append rows to a store folder, partitioned by ingest day.
+
+    The rebalance hint lets AQE gather each day's rows into few, well-sized
+    files and split a day that is too large, instead of every task writing a
+    small file into every day folder.
+    """
     (
         rows.select(*schemas.STORE_COLUMNS)
+        .hint("rebalance", "ingest_date")
         .write.mode("append")
         .partitionBy("ingest_date")
         .parquet(path)

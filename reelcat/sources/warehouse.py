@@ -51,14 +51,20 @@ def scan_table(spark: SparkSession, table: str, columns: list[str] | None = None
     return df.select(*columns) if columns else df
 
 
-def load_unseen(spark: SparkSession, rows: DataFrame, table: str, key: str = "id") -> None:
+def load_unseen(
+    spark: SparkSession, rows: DataFrame, table: str, key: str = "id", partition_by: tuple[str, ...] = ()
+) -> None:
     """Append the rows whose key the table does not hold yet.
 
     Columns are matched by name and reordered to the table's order (partition
-    columns last) before the positional ``insertInto``.
+    columns last) before the positional ``insertInto``. For a partitioned
+    table the rows are rebalanced on the partition columns first, so each
+    partition gets few, well-sized files.
     """
     target = spark.table(table)
     new = rows.join(target.select(key).distinct(), key, "left_anti")
+    if partition_by:
+        new = new.hint("rebalance", *partition_by)
     new.select(*[F.col(f"`{c}`") for c in target.columns]).write.insertInto(table)
 
 
@@ -77,5 +83,5 @@ def create_or_load(
     part_cols = [rows.schema[c] for c in partition_by]
     schema = T.StructType(data_cols + part_cols)
     name = create_table(spark, database, table, schema, location, partition_by, comment)
-    load_unseen(spark, rows, name, key)
+    load_unseen(spark, rows, name, key, partition_by)
     return name

@@ -60,7 +60,8 @@ class IngestStream:
     def _stage(self, name: str, batch: DataFrame, batch_id: int) -> None:
         """Stage one batch under its own folder, partitioned by run day."""
         (
-            batch.write.mode("overwrite")
+            batch.hint("rebalance", "run_date")
+            .write.mode("overwrite")
             .partitionBy("run_date")
             .parquet(f"{self.work}/staged_{name}/batch_id={batch_id}")
         )
