@@ -36,7 +36,9 @@ def run_credits(credits: DataFrame) -> DataFrame:
         trim_crew(F.col("crew")).alias("crew"),
     )
     latest = F.max_by(F.struct("cast", "crew"), F.col("landed_at")).alias("c")
-    return trimmed.groupBy("id", *RUN).agg(latest).select("id", *RUN, "c.cast", "c.crew")
+    return trimmed.groupBy("id", *RUN).agg(latest).select(
+        "id", *RUN, "c.cast", "c.crew", F.lit(True).alias("has_credits")
+    )
 
 
 def first_listing_per_id(listed: DataFrame) -> DataFrame:
@@ -81,35 +83,50 @@ def to_store_rows(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def _enrich(
-    first: DataFrame, store_ids: DataFrame, credits: DataFrame, keep: tuple[str, ...] = ()
+    first: DataFrame,
+    store_ids: DataFrame,
+    credits: DataFrame,
+    keep: tuple[str, ...] = (),
+    strict: bool = False,
 ) -> DataFrame:
     new = first.join(store_ids, "id", "left_anti")
-    return to_store_rows(new.join(run_credits(credits), ["id", *RUN], "left"), keep)
+    enriched = new.join(run_credits(credits), ["id", *RUN], "left")
+    if strict:
+        missing = F.concat(F.lit("no credits landed for movie "), F.col("id").cast("string"))
+        enriched = enriched.withColumn(
+            "cast", F.when(F.col("has_credits"), F.col("cast")).otherwise(F.raise_error(missing))
+        )
+    return to_store_rows(enriched, keep)
 
 
 def ingest_backfill(
-    pages: DataFrame, credits: DataFrame, store: DataFrame, keep_feed: bool = False
+    pages: DataFrame, credits: DataFrame, store: DataFrame, keep_feed: bool = False, strict: bool = False
 ) -> DataFrame:
     """Rows that a day-ordered catch-up of every landed run appends to the store.
 
-    With ``keep_feed`` the rows also carry the feed of the run that supplied them.
+    With ``keep_feed`` the rows also carry the feed of the run that supplied
+    them. A movie whose run has no landed credits is stored with null cast and
+    crew, or fails the job with ``strict`` (use it when credits can land late,
+    since a stored id is never revisited).
     """
     first = first_listing_per_id(listings(pages))
-    return _enrich(first, store.select("id"), credits, ("feed",) if keep_feed else ())
+    return _enrich(first, store.select("id"), credits, ("feed",) if keep_feed else (), strict)
 
 
 def ingest_run(
-    pages: DataFrame, credits: DataFrame, store: DataFrame, feed: str, day
+    pages: DataFrame, credits: DataFrame, store: DataFrame, feed: str, day, strict: bool = False
 ) -> DataFrame:
     """Rows one run ``(feed, day)`` appends: its first listings of ids the store lacks.
 
     The run filter is applied at the scan of pages and credits, so only that
-    run's files are read when the landing is partitioned by run.
+    run's files are read when the landing is partitioned by run. With
+    ``strict`` a movie without landed credits fails the job instead of being
+    stored with null cast and crew.
     """
     in_run = (F.col("feed") == feed) & (F.col("run_date") == F.lit(day).cast("date"))
     listed = listings(pages.where(in_run)).where("first_in_run")
     first = listed.select(F.col("m.id").alias("id"), *RUN, "m")
-    return _enrich(first, store.select("id"), credits.where(in_run))
+    return _enrich(first, store.select("id"), credits.where(in_run), strict=strict)
 
 
 def batch_readiness(appended: DataFrame, pages: DataFrame) -> DataFrame:
