@@ -2,19 +2,24 @@
 
 Unicode normalization and full case folding have no built-in Spark function,
 so they run as a small Arrow-batched pandas UDF; everything else stays in
-Spark expressions.
+Spark expressions. This module is pickled by value, so executors run the UDF
+without needing the package installed on their Python path.
 """
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _WHITESPACE = re.compile(r"\s+")
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def normalize_title_text(title: str | None) -> str | None:
     """NFC, full case folding, white-space runs collapsed to one space, trimmed."""

@@ -68,3 +68,26 @@ def test_strict_ingest_fails_without_credits(spark):
     assert lenient.where("cast IS NOT NULL").count() == 0 and lenient.count() == 4
     with pytest.raises(Exception, match="no credits landed"):
         ingest.ingest_run(pages, no_credits, store, golden.FEED, golden.DAY, strict=True).collect()
+
+
+def test_title_udf_runs_where_workers_cannot_import_the_package(tmp_path):
+    import os
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    repo = str(Path(__file__).resolve().parents[1])
+    script = (
+        "import sys\n"
+        f"sys.path.insert(0, {repo!r})\n"
+        "from pyspark.sql import SparkSession\n"
+        "from reelcat.functions.text import normalized_title\n"
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "df = spark.createDataFrame([('  The  LAST\\nLighthouse ',)], 't string')\n"
+        "print('RESULT', df.select(normalized_title(df.t).alias('n')).first().n)\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run(
+        [sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300
+    )
+    assert "RESULT the last lighthouse" in out.stdout, out.stderr[-2000:]
