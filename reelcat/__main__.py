@@ -32,12 +32,13 @@ def main(argv=None) -> str:
     parser = argparse.ArgumentParser(prog="reelcat", description="Run one catalog job and write its result.")
     parser.add_argument("job", choices=sorted(available_jobs()))
     parser.add_argument("tables_dir", help="folder holding the landed and published Parquet tables")
-    parser.add_argument("output_dir", help="where to write the job's result (replaced if present)")
+    parser.add_argument("output_dir", help="where to write the job's result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    parser.add_argument("--replace", action="store_true", help="replace an existing output folder")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"reelcat-{args.job}").getOrCreate()
     result = available_jobs()[args.job](spark, args.tables_dir)
-    writer = result.write.mode("overwrite")
+    writer = result.write.mode("overwrite" if args.replace else "errorifexists")
     if args.format == "csv":
         from reelcat.sources.csv_handover import CSV_OPTIONS
 

@@ -68,7 +68,7 @@ def run_day(spark: SparkSession, inputs: DailyInputs, out: str, feed: str, day)
 
     loaded_at = datetime.now(timezone.utc).replace(tzinfo=None)
     missing = graph.missing_elements(handed, inputs.graph_nodes, inputs.graph_edges)
-    missing.write.mode("overwrite").parquet(f"{out}/graph/missing")
+    missing.write.parquet(f"{out}/graph/missing")
     missing = spark.read.parquet(f"{out}/graph/missing")
     graph.assign_new_nodes(missing, inputs.graph_nodes, loaded_at).write.mode("append").parquet(
         f"{out}/graph/nodes"
@@ -90,7 +90,7 @@ def run_day(spark: SparkSession, inputs: DailyInputs, out: str, feed: str, day)
             "new_nodes": spark.read.parquet(f"{out}/graph/nodes"),
             "new_edges": spark.read.parquet(f"{out}/graph/edges"),
         }
-    ).write.mode("overwrite").parquet(f"{out}/audit")
+    ).write.parquet(f"{out}/audit")
     return pair_list
 
 

@@ -29,14 +29,15 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a folder of CSV part files with a header, replacing the folder.
+def write_csv(df: DataFrame, path: str, single_file: bool = False, replace: bool = False) -> None:
+    """Write a folder of CSV part files with a header.
 
-    ``single_file`` funnels all rows through one task into one part file; use it
-    only when a consumer cannot read a folder.
+    ``replace`` replaces an existing folder (only when the caller asks for it;
+    otherwise the write fails). ``single_file`` funnels all rows through one
+    task into one part file; use it only when a consumer cannot read a folder.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite" if replace else "errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

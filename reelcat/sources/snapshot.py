@@ -38,11 +38,15 @@ def encode_snapshot(store: DataFrame) -> DataFrame:
     )
 
 
-def export_snapshot(store: DataFrame, path: str) -> None:
-    """Write the store as a JSON Lines snapshot folder, replacing any earlier one."""
+def export_snapshot(store: DataFrame, path: str, replace: bool = False) -> None:
+    """Write the store as a JSON Lines snapshot folder.
+
+    An existing folder is replaced only when the caller asks for it with
+    ``replace``; otherwise the write fails rather than remove anything.
+    """
     (
         encode_snapshot(store)
-        .write.mode("overwrite")
+        .write.mode("overwrite" if replace else "errorifexists")
         .option("ignoreNullFields", "false")
         .option("compression", "none")
         .json(path)

@@ -49,5 +49,5 @@ def current_credits(spark: SparkSession, out: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, out: str, compacted: str) -> None:
-    """Write the current table as one folder, to be read instead of the batch log."""
-    current_credits(spark, out).write.mode("overwrite").parquet(compacted)
+    """Write the current table as one new folder, to be read instead of the batch log."""
+    current_credits(spark, out).write.parquet(compacted)
