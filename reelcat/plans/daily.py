@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelcat import schemas
 from reelcat.operators import graph, ingest, pairs
-from reelcat.session import unique_name
+from reelcat.session import read_parquet_if_exists
 from reelcat.sources import csv_handover, snapshot, warehouse
 from reelcat.sources.parquet import write_snappy_parquet
 from reelcat.sources.store import append_to_store, scan_store
@@ -35,65 +35,87 @@ class DailyInputs:
     graph_edges: DataFrame
 
 
-def run_day(spark: SparkSession, inputs: DailyInputs, out: str, feed: str, day) -> DataFrame:
+@dataclass(frozen=True)
+class DailyLocations:
+    """Where the day writes.
+
+    ``store``, ``warehouse`` and ``graph`` are stable across days: the store
+    folder the runs append to, the warehouse table's location (and its database
+    name), and the folder holding appended graph nodes and edges. ``run`` is a
+    new folder for this run's own artifacts (snapshot, staging, pair list,
+    audit), so a replayed day never overwrites an earlier run's files.
+    """
+
+    store: str
+    warehouse: str
+    database: str
+    graph: str
+    run: str
+
+
+def run_day(spark: SparkSession, inputs: DailyInputs, where: DailyLocations, feed: str, day) -> DataFrame:
     """Run one day for run ``(feed, day)``; returns the rebuilt pair list.
 
-    Outputs under ``out``: ``store`` (appended rows), ``snapshot`` (JSON),
-    ``staging`` (Parquet), ``warehouse`` (catalog table), ``pairs_csv``,
-    ``graph/nodes`` and ``graph/edges`` (appended elements), ``audit``.
+    Replaying a day appends no store rows, loads no table rows and adds no
+    graph elements, because every append is an anti-join against what exists.
     """
-    store_dir = f"{out}/store"
-    before = scan_store(spark, inputs.base_store, store_dir)
+    run = where.run
+    before = scan_store(spark, inputs.base_store, where.store)
     new_rows = ingest.ingest_run(inputs.pages, inputs.credits, before, feed, day)
-    append_to_store(new_rows, store_dir)
-    store = scan_store(spark, inputs.base_store, store_dir)
+    new_rows.write.parquet(f"{run}/new_rows")
+    append_to_store(spark.read.schema(schemas.STORE).parquet(f"{run}/new_rows"), where.store)
+    store = scan_store(spark, inputs.base_store, where.store)
 
-    snapshot.export_snapshot(store, f"{out}/snapshot")
-    parsed = snapshot.parse_snapshot_text(snapshot.read_snapshot_folder(spark, f"{out}/snapshot"))
+    snapshot.export_snapshot(store, f"{run}/snapshot")
+    parsed = snapshot.parse_snapshot_text(snapshot.read_snapshot_folder(spark, f"{run}/snapshot"))
     docs = snapshot.decode_documents(parsed.where(~F.col("bad_line")))
-    write_snappy_parquet(docs, f"{out}/staging")
-    staged = spark.read.schema(schemas.MOVIE).parquet(f"{out}/staging")
+    write_snappy_parquet(docs, f"{run}/staging")
+    staged = spark.read.schema(schemas.MOVIE).parquet(f"{run}/staging")
     table = warehouse.create_or_load(
         spark,
         staged,
-        unique_name("warehouse"),
+        where.database,
         "movies",
-        f"{out}/warehouse",
+        where.warehouse,
         comment="Trending movies with cast and crew",
     )
 
     pair_list = pairs.actor_movie_pairs(store)
-    csv_handover.write_csv(pair_list, f"{out}/pairs_csv")
-    handed = csv_handover.read_csv(spark, f"{out}/pairs_csv", schemas.PAIRS)
+    csv_handover.write_csv(pair_list, f"{run}/pairs_csv")
+    handed = csv_handover.read_csv(spark, f"{run}/pairs_csv", schemas.PAIRS)
 
     loaded_at = datetime.now(timezone.utc).replace(tzinfo=None)
-    missing = graph.missing_elements(handed, inputs.graph_nodes, inputs.graph_edges)
-    missing.write.parquet(f"{out}/graph/missing")
-    missing = spark.read.parquet(f"{out}/graph/missing")
-    graph.assign_new_nodes(missing, inputs.graph_nodes, loaded_at).write.mode("append").parquet(
-        f"{out}/graph/nodes"
+    nodes = _with_appended(spark, inputs.graph_nodes, f"{where.graph}/nodes")
+    edges = _with_appended(spark, inputs.graph_edges, f"{where.graph}/edges")
+    graph.missing_elements(handed, nodes, edges).write.parquet(f"{run}/graph_missing")
+    missing = spark.read.parquet(f"{run}/graph_missing")
+    graph.assign_new_nodes(missing, nodes, loaded_at).write.mode("append").parquet(f"{where.graph}/nodes")
+    nodes = _with_appended(spark, inputs.graph_nodes, f"{where.graph}/nodes")
+    graph.assign_new_edges(missing, nodes, edges, loaded_at).write.mode("append").parquet(
+        f"{where.graph}/edges"
     )
-    all_nodes = inputs.graph_nodes.unionByName(spark.read.parquet(f"{out}/graph/nodes"))
-    graph.assign_new_edges(missing, all_nodes, inputs.graph_edges, loaded_at).write.mode(
-        "append"
-    ).parquet(f"{out}/graph/edges")
 
     stage_counts(
         {
             "landed_pages": inputs.pages.where(
                 (F.col("feed") == feed) & (F.col("run_date") == F.lit(day).cast("date"))
             ),
-            "appended": spark.read.schema(schemas.STORE).parquet(store_dir),
+            "appended": spark.read.parquet(f"{run}/new_rows"),
             "store": store,
             "table": spark.table(table),
             "pairs": handed,
-            "new_nodes": spark.read.parquet(f"{out}/graph/nodes"),
-            "new_edges": spark.read.parquet(f"{out}/graph/edges"),
+            "new_graph_elements": missing,
         }
-    ).write.parquet(f"{out}/audit")
+    ).write.parquet(f"{run}/audit")
     return pair_list
 
 
+def _with_appended(spark: SparkSession, loaded: DataFrame, appended_dir: str) -> DataFrame:
+    """A loaded graph table plus the rows earlier runs appended to it."""
+    extra = read_parquet_if_exists(spark, appended_dir, loaded.schema)
+    return loaded if extra is None else loaded.unionByName(extra.select(*loaded.columns))
+
+
 def stage_counts(stages: dict[str, DataFrame]) -> DataFrame:
     """Rows per stage as one small table, computed in one Spark job."""
     parts = [

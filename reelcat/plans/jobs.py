@@ -521,7 +521,15 @@ def daily_end_to_end(spark: SparkSession, tables_dir: str, feed: str | None = No
         graph_nodes=_nodes(spark, tables_dir),
         graph_edges=_edges(spark, tables_dir),
     )
-    return daily.run_day(spark, inputs, fresh_dir(spark, "daily"), feed, day)
+    root = fresh_dir(spark, "daily")
+    where = daily.DailyLocations(
+        store=f"{root}/store",
+        warehouse=f"{root}/warehouse",
+        database=unique_name("warehouse"),
+        graph=f"{root}/graph",
+        run=f"{root}/runs/{day}-{unique_name('run')}",
+    )
+    return daily.run_day(spark, inputs, where, feed, day)
 
 
 # Graph algorithms and similarity ----------------------------------------------

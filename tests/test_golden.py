@@ -129,3 +129,29 @@ def test_credit_repairs_touch_only_target_rows(spark):
     before = {r.id: r for r in appended.collect()}
     assert [m.original_name for m in fixed[2].cast] == ["Flo"]
     assert all(fixed[i] == before[i] for i in before if i != 2)
+
+
+def test_replaying_a_day_adds_nothing(spark, scratch):
+    from reelcat.plans import daily
+    from reelcat.session import unique_name
+
+    base = f"{scratch}/base"
+    append_to_store(golden.golden_store(spark), base)
+    nodes = spark.createDataFrame([], "node_id long, label string, key string, loaded_at timestamp")
+    edges = spark.createDataFrame([], "edge_id long, src_node long, dst_node long, relationship string, loaded_at timestamp")
+    inputs = daily.DailyInputs(golden.golden_pages(spark), golden.golden_credits(spark), base, nodes, edges)
+    db = unique_name("wh")
+
+    def where(attempt):
+        return daily.DailyLocations(f"{scratch}/store", f"{scratch}/wh", db, f"{scratch}/graph", f"{scratch}/run{attempt}")
+
+    first = daily.run_day(spark, inputs, where(1), golden.FEED, golden.DAY)
+    assert first.count() == 5
+    second = daily.run_day(spark, inputs, where(2), golden.FEED, golden.DAY)
+    assert second.count() == 5
+    assert scan_store(spark, f"{scratch}/store").count() == 4
+    assert spark.table(f"{db}.movies").count() == 5
+    assert spark.read.parquet(f"{scratch}/run2/new_rows").count() == 0
+    assert spark.read.parquet(f"{scratch}/run2/graph_missing").count() == 0
+    assert spark.read.parquet(f"{scratch}/graph/nodes").count() == 7
+    assert spark.read.parquet(f"{scratch}/graph/edges").count() == 5
