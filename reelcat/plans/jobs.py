@@ -29,6 +29,7 @@ from reelcat.operators import (
 from reelcat.plans import daily
 from reelcat.session import fresh_dir, read_table, table_path, unique_name, use_utc
 from reelcat.sources import csv_handover, snapshot, tables, warehouse
+from reelcat.sources.layout import cluster_for_write
 from reelcat.sources.parquet import write_snappy_parquet
 from reelcat.sources.store import append_to_store, scan_store
 from reelcat.streaming import credits_upsert, landing_counts
@@ -353,7 +354,7 @@ def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trending fact table, written partitioned by run_date and read back."""
     out = fresh_dir(spark, "listing-history")
     facts = trending.listing_history(_listed(spark, tables_dir))
-    facts.hint("rebalance", "run_date").write.partitionBy("run_date").parquet(out)
+    cluster_for_write(facts, ("run_date",), ("feed", "id")).write.partitionBy("run_date").parquet(out)
     return spark.read.schema(facts.schema).parquet(out).select(*facts.columns)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelcat import schemas
 from reelcat.session import read_parquet_if_exists
+from reelcat.sources.layout import cluster_for_write
 
 
 def empty_store(spark: SparkSession) -> DataFrame:
@@ -43,13 +44,12 @@ def scan_store(
 def append_to_store(rows: DataFrame, path: str) -> None:
     """Append rows to a store folder, partitioned by ingest day.
 
-    The rebalance hint lets AQE gather each day's rows into few, well-sized
-    files and split a day that is too large, instead of every task writing a
-    small file into every day folder.
+    Rows are range-partitioned on (ingest_date, id) first, so each day gets
+    few files and a day holding a large share of the rows is split over
+    several tasks instead of landing in one.
     """
     (
-        rows.select(*schemas.STORE_COLUMNS)
-        .hint("rebalance", "ingest_date")
+        cluster_for_write(rows.select(*schemas.STORE_COLUMNS), ("ingest_date",), ("id",))
         .write.mode("append")
         .partitionBy("ingest_date")
         .parquet(path)

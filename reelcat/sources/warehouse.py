@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelcat.sources.layout import cluster_for_write
+
 
 def column_ddl(schema: T.StructType) -> str:
     """Column definitions for CREATE TABLE from a schema."""
@@ -58,13 +60,14 @@ def load_unseen(
 
     Columns are matched by name and reordered to the table's order (partition
     columns last) before the positional ``insertInto``. For a partitioned
-    table the rows are rebalanced on the partition columns first, so each
-    partition gets few, well-sized files.
+    table the rows are range-partitioned on the partition columns and the key
+    first, so each partition gets few files and a large one is split over
+    several tasks.
     """
     target = spark.table(table)
     new = rows.join(target.select(key).distinct(), key, "left_anti")
     if partition_by:
-        new = new.hint("rebalance", *partition_by)
+        new = cluster_for_write(new, partition_by, (key,))
     new.select(*[F.col(f"`{c}`") for c in target.columns]).write.insertInto(table)
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from reelcat import schemas
 from reelcat.operators.ingest import ingest_backfill
 from reelcat.session import read_parquet_if_exists
+from reelcat.sources.layout import cluster_for_write
 from reelcat.sources.store import scan_store
 from reelcat.streaming.common import file_stream
 
@@ -59,8 +60,9 @@ class IngestStream:
 
     def _stage(self, name: str, batch: DataFrame, batch_id: int) -> None:
         """Stage one batch under its own folder, partitioned by run day."""
+        tie = ("feed", "request_page") if name == "pages" else ("feed", "id")
         (
-            batch.hint("rebalance", "run_date")
+            cluster_for_write(batch, ("run_date",), tie)
             .write.mode("overwrite")
             .partitionBy("run_date")
             .parquet(f"{self.work}/staged_{name}/batch_id={batch_id}")
