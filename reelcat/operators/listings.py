@@ -5,9 +5,10 @@ first failed page or at page 25, which is fetched and thrown away, so only pages
 1 to 24 before the first failure count. A page that landed more than once
 counts once: parsed copies before unparsed ones, then the earliest landing.
 
-Every window here is partitioned by the run or by a finer key that contains it,
-so the pages are shuffled once, by run, and all later steps reuse that layout.
-A run holds at most a few dozen pages, so no run is a hot partition.
+Copies of a page are collapsed by an aggregation with map-side partial
+aggregation, so a page landed any number of times is reduced before the
+shuffle. After that every window is partitioned by the run or a finer key that
+contains it and sees one row per distinct page, which the fetch loop bounds.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,45 +27,110 @@ def is_failed(success: Column) -> Column:
     return success.eqNullSafe(False)
 
 
-def mark_pages(pages: DataFrame) -> DataFrame:
-    """Annotate every landed page row with ``counted``, ``stop_page`` and ``kept``.
+def copy_order() -> Column:
+    """Which copy of a page counts: parsed before unparsed, then the earliest landing."""
+    return F.struct(F.col("_corrupt_record").isNotNull().alias("unparsed"), F.col("landed_at"))
 
-    ``counted`` marks the one copy of each page that counts; ``stop_page`` is
-    the run's smallest failed page (null when none failed); ``kept`` marks the
-    counted pages before both the stop page and page 25.
+
+def counted_pages(pages: DataFrame) -> DataFrame:
+    """One row per page (feed, run_date, request_page): the copy that counts.
+
+    An aggregation rather than a window, so any number of landed copies of a
+    page collapse map-side (partial aggregation) before the shuffle.
     """
-    copy_order = Window.partitionBy(*PAGE_KEY).orderBy(
-        F.col("_corrupt_record").isNotNull(), F.col("landed_at")
+    row = F.struct(*[F.col(c) for c in pages.columns])
+    return pages.groupBy(*PAGE_KEY).agg(F.min_by(row, copy_order()).alias("p")).select(
+        *[F.col(f"p.{c}").alias(c) for c in pages.columns]
     )
-    by_run = Window.partitionBy(*RUN)
-    counted = F.row_number().over(copy_order) == 1
-    marked = pages.repartition(*RUN).withColumn("counted", counted)
-    failed_page = F.when(F.col("counted") & is_failed(F.col("success")), F.col("request_page"))
-    marked = marked.withColumn("stop_page", F.min(failed_page).over(by_run))
+
+
+def with_stops(counted: DataFrame) -> DataFrame:
+    """Add ``stop_page`` (the run's smallest failed page) and ``kept`` to counted pages.
+
+    The window holds one row per distinct page of a run, which the fetch loop
+    bounds (it stops at page 25), so no run is a hot partition.
+    """
+    failed_page = F.when(is_failed(F.col("success")), F.col("request_page"))
+    marked = counted.withColumn("stop_page", F.min(failed_page).over(Window.partitionBy(*RUN)))
     limit = F.least(F.col("stop_page"), F.lit(LAST_PAGE))
-    return marked.withColumn("kept", F.col("counted") & (F.col("request_page") < limit))
+    return marked.withColumn("kept", F.col("request_page") < limit)
+
 
+def kept_pages(pages: DataFrame) -> DataFrame:
+    """The counted pages of each run before its first failure and before page 25."""
+    return with_stops(counted_pages(pages)).where("kept")
 
-def page_reason(counted: Column) -> Column:
-    """Why a marked page row is not used, or null when it is kept.
 
-    ``counted`` is the marked copy flag; the checks run in ``PAGE_REASONS`` order.
+def page_reasons(pages: DataFrame) -> DataFrame:
+    """Every landed page row that is not used, with its reason, repeated rows included.
+
+    Rows are grouped by what the report shows (page key, landing instant,
+    parse and success state, raw text); a group's rows are identical in the
+    report, so its size says how many to emit. In the group of the counted copy
+    one row counts and the rest are duplicates. No window ranks copies, so a
+    page landed any number of times never sits in one task.
     """
-    return (
-        F.when(F.col("_corrupt_record").isNotNull(), "unparsed")
+    raw = F.coalesce("_corrupt_record", "status_message")
+    groups = pages.groupBy(
+        *PAGE_KEY,
+        "landed_at",
+        F.col("_corrupt_record").isNotNull().alias("unparsed"),
+        F.col("success"),
+        raw.alias("raw"),
+    ).agg(F.count("*").alias("n"))
+    chosen = with_stops(counted_pages(pages)).select(
+        *PAGE_KEY,
+        F.col("landed_at").alias("c_landed_at"),
+        F.col("_corrupt_record").isNotNull().alias("c_unparsed"),
+        F.col("success").alias("c_success"),
+        F.coalesce("_corrupt_record", "status_message").alias("c_raw"),
+        "kept",
+        "stop_page",
+    )
+    joined = groups.join(chosen, PAGE_KEY)
+    is_chosen = (
+        (F.col("landed_at") == F.col("c_landed_at"))
+        & (F.col("unparsed") == F.col("c_unparsed"))
+        & F.col("success").eqNullSafe(F.col("c_success"))
+        & F.col("raw").eqNullSafe(F.col("c_raw"))
+    )
+    own = (
+        F.when(F.col("unparsed"), "unparsed")
         .when(is_failed(F.col("success")), "failed")
-        .when(~counted, "duplicate")
         .when(~F.col("kept"), "after_stop")
     )
+    # The chosen group yields one row with the counted copy's own reason (none
+    # when kept) and n - 1 duplicates; other groups yield n duplicates, unless a
+    # stronger reason (unparsed, failed) applies to them.
+    first_reason = F.when(is_chosen, own).otherwise(F.coalesce(own_unless_after(), F.lit("duplicate")))
+    rest_reason = F.coalesce(own_unless_after(), F.lit("duplicate"))
+    rest_count = F.col("n") - 1
+    emitted = joined.select(
+        *PAGE_KEY,
+        "landed_at",
+        "raw",
+        F.explode(
+            F.concat(
+                F.array(first_reason),
+                F.array_repeat(rest_reason, rest_count.cast("int")),
+            )
+        ).alias("reason"),
+    )
+    return emitted.where(F.col("reason").isNotNull())
+
+
+def own_unless_after() -> Column:
+    """A copy's own reason that outranks being a duplicate: unparsed or failed."""
+    return F.when(F.col("unparsed"), "unparsed").when(is_failed(F.col("success")), "failed")
 
 
-def listing_elements(marked: DataFrame) -> DataFrame:
-    """One row per results element of every kept page, null ids included.
+def listing_elements(kept: DataFrame) -> DataFrame:
+    """One row per results element of the kept pages, null ids included.
 
     Columns: run keys, ``request_page``, ``landed_at``, ``position`` (1-based)
     and ``m``, the listed movie struct.
     """
-    return marked.where("kept").select(
+    return kept.select(
         *PAGE_KEY,
         "landed_at",
         F.posexplode("results").alias("pos", "m"),
@@ -83,7 +149,7 @@ def with_first_in_run(elements: DataFrame) -> DataFrame:
 
 def listings(pages: DataFrame) -> DataFrame:
     """Kept listings with a non-null id, with the listed struct ``m`` and ``first_in_run``."""
-    elements = listing_elements(mark_pages(pages)).where(F.col("m.id").isNotNull())
+    elements = listing_elements(kept_pages(pages)).where(F.col("m.id").isNotNull())
     return with_first_in_run(elements)
 
 

@@ -12,8 +12,8 @@ from reelcat.operators.listings import (
     PAGE_KEY,
     RUN,
     listing_elements,
-    mark_pages,
-    page_reason,
+    kept_pages,
+    page_reasons,
     with_first_in_run,
 )
 
@@ -52,7 +52,7 @@ def listing_validation(pages: DataFrame) -> DataFrame:
     All elements of kept pages are checked, including those with a null id.
     The rules are evaluated as one array per element and exploded, one pass.
     """
-    elements = with_first_in_run(listing_elements(mark_pages(pages)))
+    elements = with_first_in_run(listing_elements(kept_pages(pages)))
     rules = F.filter(F.array(*_violations(F.col("m"), F.col("first_in_run"))), lambda r: r.isNotNull())
     return elements.select(*PAGE_KEY, "position", F.explode(rules).alias("rule"))
 
@@ -63,14 +63,13 @@ def landing_quarantine(pages: DataFrame, credits: DataFrame, with_raw: bool = Fa
     Repeated rows are all reported. With ``with_raw`` the rows also carry
     ``raw``: the unparsed text or the error message, for re-fetching.
     """
-    marked = mark_pages(pages).withColumn("reason", page_reason(F.col("counted")))
-    page_rows = marked.where(F.col("reason").isNotNull()).select(
+    page_rows = page_reasons(pages).select(
         F.lit("feed_pages").alias("source"),
         *RUN,
         "request_page",
         "landed_at",
         "reason",
-        F.coalesce("_corrupt_record", "status_message").alias("raw"),
+        "raw",
     )
     credit_rows = credits.where(
         F.col("id").isNull() | F.col("success").eqNullSafe(False)

@@ -4,6 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from reelcat import schemas
+
 from reelcat.operators import graph, ingest, listings, pairs, quality
 from reelcat.sources.store import append_to_store, scan_store
 from tests import golden
@@ -155,3 +157,47 @@ def test_replaying_a_day_adds_nothing(spark, scratch):
     assert spark.read.parquet(f"{scratch}/run2/graph_missing").count() == 0
     assert spark.read.parquet(f"{scratch}/graph/nodes").count() == 7
     assert spark.read.parquet(f"{scratch}/graph/edges").count() == 5
+
+
+def _expected_page_reasons(rows):
+    """The reporting rules, applied row by row in plain Python."""
+    by_page = {}
+    for r in rows:
+        by_page.setdefault((r["feed"], r["run_date"], r["request_page"]), []).append(r)
+    counted = {k: min(v, key=lambda r: (r["_corrupt_record"] is not None, r["landed_at"])) for k, v in by_page.items()}
+    stops = {}
+    for (feed, day, page), r in counted.items():
+        if r["success"] is False:
+            stops[(feed, day)] = min(stops.get((feed, day), page), page)
+    out = []
+    for r in rows:
+        key = (r["feed"], r["run_date"], r["request_page"])
+        stop = min(stops.get(key[:2], 10**9), 25)
+        if r["_corrupt_record"] is not None:
+            reason = "unparsed"
+        elif r["success"] is False:
+            reason = "failed"
+        elif r is not counted[key]:
+            reason = "duplicate"
+        elif r["request_page"] >= stop:
+            reason = "after_stop"
+        else:
+            continue
+        out.append((key[2], r["landed_at"], reason))
+    return sorted(out)
+
+
+def test_page_reasons_with_many_copies(spark):
+    # Made-up landings: one page landed five times at one instant, a failed page
+    # retried later, an unparsed copy next to a parsed one, and pages past the stop.
+    later = golden.LANDED + dt.timedelta(hours=3)
+    rows = (
+        [golden.page(1, [golden.ALPHA]) for _ in range(5)]
+        + [golden.page(2, None, success=False), golden.page(2, [golden.BETA], success=True, landed=later)]
+        + [golden.page(3, None, corrupt='{"results": ['), golden.page(3, [golden.GAMMA], landed=later)]
+        + [golden.page(4, [golden.ZETA]), golden.page(25, [golden.DELTA])]
+    )
+    df = spark.createDataFrame(rows, schemas.PAGE)
+    got = sorted((r.request_page, r.landed_at, r.reason) for r in listings.page_reasons(df).collect())
+    assert got == _expected_page_reasons(rows)
+    assert [r.request_page for r in listings.kept_pages(df).collect()] == [1]

@@ -62,14 +62,16 @@ def test_pair_list_reads_only_the_cast_name(spark, data_root):
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
 
 
-def test_listings_shuffle_pages_once(spark, data_root):
+def test_listings_collapse_copies_before_shuffling(spark, data_root):
     pages = spark.read.schema(schemas.PAGE).parquet(f"{data_root}/sf0.01/feed_pages.parquet")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = _plan(listings.feed_listings(pages))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert plan.count("Exchange hashpartitioning") == 1
+    # Copies are reduced map-side, then one shuffle by page and one by run.
+    assert "partial_min_by" in plan
+    assert plan.count("Exchange hashpartitioning") == 2
 
 
 def test_credit_reductions_aggregate_partially(spark, data_root):
