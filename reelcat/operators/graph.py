@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 ACTED_IN = "ACTED_IN"
 MOVIE = "Movie"
 ACTOR = "Actor"
-ELEMENT_COLUMNS = ["label", "key", "src", "dst"]
 
 
 def movie_vertices(pairs: DataFrame) -> DataFrame:

@@ -18,9 +18,6 @@ RUN = ["feed", "run_date"]
 PAGE_KEY = RUN + ["request_page"]
 LAST_PAGE = 25  # the page that is fetched and discarded; pages stop before it
 
-# Reasons a landed page is not used, in the order they are checked.
-PAGE_REASONS = ["unparsed", "failed", "duplicate", "after_stop"]
-
 
 def is_failed(success: Column) -> Column:
     """A page failed when ``success`` is false; a missing flag counts as success."""

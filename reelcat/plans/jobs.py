@@ -28,7 +28,7 @@ from reelcat.operators import (
 )
 from reelcat.plans import daily
 from reelcat.session import fresh_dir, read_table, table_path, unique_name, use_utc
-from reelcat.sources import csv_handover, snapshot, tables, warehouse
+from reelcat.sources import csv_handover, landing, snapshot, tables, warehouse
 from reelcat.sources.layout import cluster_for_write
 from reelcat.sources.parquet import write_snappy_parquet
 from reelcat.sources.store import append_to_store, scan_store
@@ -37,11 +37,11 @@ from reelcat.streaming.ingest_stream import IngestStream
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(use_utc(spark), tables_dir, "feed_pages", schemas.PAGE)
+    return landing.read_feed_pages(use_utc(spark), table_path(tables_dir, "feed_pages"))
 
 
 def _credits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(use_utc(spark), tables_dir, "movie_credits", schemas.CREDITS)
+    return landing.read_credits(use_utc(spark), table_path(tables_dir, "movie_credits"))
 
 
 def _store(spark: SparkSession, tables_dir: str) -> DataFrame:

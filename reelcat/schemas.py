@@ -172,13 +172,3 @@ GRAPH_EDGES = T.StructType(
         T.StructField("loaded_at", T.TimestampType()),
     ]
 )
-
-# The shape of graph elements reported by merge and staleness checks.
-GRAPH_ELEMENT = T.StructType(
-    [
-        T.StructField("label", T.StringType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("src", T.StringType()),
-        T.StructField("dst", T.StringType()),
-    ]
-)

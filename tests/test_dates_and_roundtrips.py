@@ -141,3 +141,25 @@ def test_snappy_parquet_with_legacy_layout(spark, scratch):
     write_snappy_parquet(df, f"{scratch}/p", legacy_format=True)
     assert spark.conf.get("spark.sql.parquet.writeLegacyFormat") == "false"
     assert spark.read.parquet(f"{scratch}/p").select(*schemas.STORE_COLUMNS).exceptAll(df).count() == 0
+
+
+def test_json_landing_keeps_bad_lines_apart(spark, scratch):
+    from reelcat.operators import listings
+    from reelcat.sources import landing
+
+    # Made-up landed lines: one good page, one cut off mid-document.
+    good = {
+        "feed": "f", "run_date": "2024-03-01", "request_page": 1, "landed_at": "2024-03-01T06:00:00Z",
+        "page": 1, "results": [{"id": 7, "title": "Seven", "release_date": "2020-01-01"}],
+    }
+    path = f"{scratch}/landing"
+    import os
+
+    os.makedirs(path)
+    with open(f"{path}/part-0.json", "w") as f:
+        f.write(json.dumps(good) + "\n" + '{"feed": "f", "run_date": "2024-03-01", "results": [{"id"' + "\n")
+    pages = landing.read_feed_pages(spark, path, fmt="json")
+    rows = pages.collect()
+    assert len(rows) == 2 and sum(r._corrupt_record is not None for r in rows) == 1
+    got = listings.feed_listings(pages).collect()
+    assert [(r.id, r.title, r.position) for r in got] == [(7, "Seven", 1)]

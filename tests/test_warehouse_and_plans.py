@@ -83,3 +83,12 @@ def test_credit_reductions_aggregate_partially(spark, data_root):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "mode=Partial" in plan.replace("partial_", "mode=Partial") or "partial_max_by" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_table_helpers(spark, store, scratch):
+    db = unique_name("wh")
+    name = warehouse.create_or_load(spark, store, db, "movies", scratch)
+    assert warehouse.table_exists(spark, db, "movies")
+    assert not warehouse.table_exists(spark, db, "nothing")
+    one = warehouse.scan_table(spark, name, ["id", "title"], F.col("id") == store.first().id)
+    assert one.columns == ["id", "title"] and one.count() >= 1
