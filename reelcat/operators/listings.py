@@ -29,15 +29,22 @@ def copy_order() -> Column:
     return F.struct(F.col("_corrupt_record").isNotNull().alias("unparsed"), F.col("landed_at"))
 
 
-def counted_pages(pages: DataFrame) -> DataFrame:
+# Page columns the listings need; the copy aggregation carries only these, so
+# the scan prunes the rest.
+LISTING_PAGE_COLUMNS = PAGE_KEY + ["landed_at", "success", "results", "_corrupt_record"]
+
+
+def counted_pages(pages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per page (feed, run_date, request_page): the copy that counts.
 
     An aggregation rather than a window, so any number of landed copies of a
-    page collapse map-side (partial aggregation) before the shuffle.
+    page collapse map-side (partial aggregation) before the shuffle. Only
+    ``columns`` (default: what the listings need) are carried along.
     """
-    row = F.struct(*[F.col(c) for c in pages.columns])
+    keep = columns or LISTING_PAGE_COLUMNS
+    row = F.struct(*[F.col(c) for c in keep])
     return pages.groupBy(*PAGE_KEY).agg(F.min_by(row, copy_order()).alias("p")).select(
-        *[F.col(f"p.{c}").alias(c) for c in pages.columns]
+        *[F.col(f"p.{c}").alias(c) for c in keep]
     )
 
 
@@ -75,7 +82,8 @@ def page_reasons(pages: DataFrame) -> DataFrame:
         F.col("success"),
         raw.alias("raw"),
     ).agg(F.count("*").alias("n"))
-    chosen = with_stops(counted_pages(pages)).select(
+    page_cols = PAGE_KEY + ["landed_at", "success", "status_message", "_corrupt_record"]
+    chosen = with_stops(counted_pages(pages, page_cols)).select(
         *PAGE_KEY,
         F.col("landed_at").alias("c_landed_at"),
         F.col("_corrupt_record").isNotNull().alias("c_unparsed"),
