@@ -1,6 +1,7 @@
 """Graph algorithms and cast similarity against brute-force Python versions."""
 
 import itertools
+import os
 from collections import defaultdict, deque
 
 import numpy as np
@@ -11,9 +12,12 @@ from reelcat import schemas
 from reelcat.operators import graph, graph_algos, pairs, similarity
 
 
-@pytest.fixture(scope="module")
-def store(spark, data_root):
-    return spark.read.schema(schemas.STORE).parquet(f"{data_root}/sf0.01/movie_store.parquet")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def store(request, spark, data_root):
+    path = f"{data_root}/{request.param}/movie_store.parquet"
+    if not os.path.exists(path):
+        pytest.skip(f"no {request.param} tables")
+    return spark.read.schema(schemas.STORE).parquet(path)
 
 
 @pytest.fixture(scope="module")
