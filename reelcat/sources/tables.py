@@ -43,13 +43,15 @@ def write_version(df: DataFrame, table_dir: str, version: int) -> None:
 def upsert(spark: SparkSession, table_dir: str, updates: DataFrame, key: list[str]) -> DataFrame:
     """Merge ``updates`` into the table by ``key``: update matched rows, insert new ones.
 
-    Returns the new current version.
+    Returns the new current version, read straight from its folder.
     """
-    current = read_current(spark, table_dir)
-    if current is None:
+    versions = _versions(spark, table_dir)
+    latest = 0 if versions is None else versions.agg(F.max("version")).first()[0] or 0
+    if latest == 0:
         merged = updates
     else:
+        current = versions.where(F.col("version") == latest).drop("version")
         kept = current.join(updates.select(*key), key, "left_anti")
         merged = kept.unionByName(updates.select(*current.columns))
-    write_version(merged, table_dir, latest_version(spark, table_dir) + 1)
-    return read_current(spark, table_dir)
+    write_version(merged, table_dir, latest + 1)
+    return spark.read.schema(merged.schema).parquet(f"{table_dir}/version={latest + 1}")
