@@ -135,3 +135,20 @@ def first_run_of(pages: DataFrame) -> tuple[str, object]:
         raise ValueError("no landed pages")
     return row["feed"], row["run_date"]
 
+
+
+def _daily_pairs_sql() -> str:
+    from reelcat.operators.ingest import INGEST_RUN_SQL
+    from reelcat.operators.pairs import ACTOR_MOVIE_PAIRS_SQL
+
+    cols = 'id, title, media_type, original_language, "cast"'
+    grown = (
+        f"grown AS (SELECT {cols} FROM movie_store UNION ALL "
+        f"SELECT {cols} FROM ({INGEST_RUN_SQL}) run_rows)"
+    )
+    body = ACTOR_MOVIE_PAIRS_SQL.strip().replace("WITH rows AS", ", rows AS", 1).replace("movie_store", "grown")
+    return f"WITH {grown}\n{body}"
+
+
+# Expected result of one scheduled day (the earliest run): the pair list over the grown store.
+DAILY_END_TO_END_SQL = _daily_pairs_sql()
