@@ -54,6 +54,36 @@ def test_store_day_slice(spark, tables):
     assert _same_multiset(jobs.store_day_slice(spark, tables), expected)
 
 
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def _python_date(value):
+    """The $date rules in plain Python: epoch ms, ISO instant, $numberLong, bare day."""
+    if isinstance(value, dict):
+        inner = value.get("$date")
+        if isinstance(inner, bool):
+            return None
+        if isinstance(inner, int):
+            return EPOCH + dt.timedelta(milliseconds=inner)
+        if isinstance(inner, dict) and isinstance(inner.get("$numberLong"), str):
+            return EPOCH + dt.timedelta(milliseconds=int(inner["$numberLong"]))
+        if isinstance(inner, str):
+            try:
+                parsed = dt.datetime.fromisoformat(inner.replace("Z", "+00:00"))
+            except ValueError:
+                return None
+            if parsed.tzinfo is not None:
+                parsed = parsed.astimezone(dt.timezone.utc).replace(tzinfo=None)
+            return parsed
+        return None
+    if isinstance(value, str) and len(value) == 10 and value[4] == "-" and value[7] == "-":
+        try:
+            return dt.datetime.strptime(value, "%Y-%m-%d")
+        except ValueError:
+            return None
+    return None
+
+
 def test_publish_snapshot_matches_python_parsing(spark, tables):
     lines = spark.read.parquet(f"{tables}/snapshot_lines.parquet").collect()
     good = {}
@@ -70,6 +100,8 @@ def test_publish_snapshot_matches_python_parsing(spark, tables):
         row = got[line_id]
         assert row.id == doc.get("id") and row.title == doc.get("title")
         assert row.overview == doc.get("overview")
+        assert row.created_at == _python_date(doc.get("created_at"))
+        assert row.release_date == _python_date(doc.get("release_date"))
         cast = doc.get("cast") or None
         assert (row.cast is None) == (cast is None)
         if cast:
