@@ -30,6 +30,12 @@ ALPHANUMERIC = _classes(bytes(range(0x30)) + bytes(range(0x3A, 0x61)) + bytes(ra
 WORDS_AND_MARKS = SPACED.copy()
 WORDS_AND_MARKS[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = 2
 
+# A punctuation mark after an ASCII letter, as at the end of a sentence
+LETTER = np.zeros(256, bool)
+LETTER[[*range(65, 91), *range(97, 123)]] = True
+MARK = np.zeros(256, bool)
+MARK[list(b".,;:!?")] = True
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -78,8 +84,11 @@ def pieces(batches: Iterable[pa.RecordBatch], text: str, most: int = PIECE_BYTES
             start = stop
 
 
-def split(texts: pa.Array, classes: np.ndarray, lower: bool = False) -> Tokens:
-    """Cut texts into runs of bytes of one class; bytes of class 0 separate tokens."""
+def split(texts: pa.Array, classes: np.ndarray, lower: bool = False, before_marks: bool = False) -> Tokens:
+    """Cut texts into runs of bytes of one class; bytes of class 0 separate tokens.
+
+    ``lower`` lower-cases A-Z first; ``before_marks`` also cuts between an ASCII letter and a punctuation mark.
+    """
     data, offsets = text_bytes(texts)
     if not len(data):
         return Tokens(np.zeros(0, np.int64), pa.array([], pa.string()), np.zeros(len(texts), np.int64))
@@ -88,6 +97,8 @@ def split(texts: pa.Array, classes: np.ndarray, lower: bool = False) -> Tokens:
     kind = classes[data]
     changed = np.ones(len(data), bool)
     np.not_equal(kind[1:], kind[:-1], out=changed[1:])
+    if before_marks:
+        changed[1:] |= LETTER[data[:-1]] & MARK[data[1:]]
     changed[offsets[:-1][offsets[:-1] < len(data)]] = True
     starts = np.flatnonzero(changed)
     lengths = np.diff(starts, append=len(data))

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from reelcat.llm.arrow_text import as_array, pieces
-from reelcat.llm.tokens import WordEncoder, tokenizer_text
+from reelcat.llm.tokens import tokenizer_text, word_encoder
 from reelcat.session import fresh_dir, read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -112,7 +112,7 @@ def write_token_records(documents: DataFrame, folder: str, tokenizer: str, docum
     fields = [documents.schema[document_id], *T.StructType.fromDDL("part int, file string, position long, size int, id_bytes int, start long").fields]
 
     def write(batches):
-        encoder, part = WordEncoder(definition.value), TaskContext.get().partitionId()
+        encoder, part = word_encoder(definition.value), TaskContext.get().partitionId()
         name = f"{folder.rstrip('/')}/part-{part:06d}-{uuid.uuid4().hex}.records"
         store, path = _filesystem(name)
         store.create_dir(path.rpartition("/")[0])

@@ -5,6 +5,7 @@ followed by a visible one, nor from a letter to a punctuation mark. Texts are
 cut there, and each distinct part is encoded once by the tokenizers library.
 """
 
+import functools
 import os
 import re
 from array import array
@@ -14,17 +15,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from reelcat.llm.arrow_text import SPACED, text_bytes
+from reelcat.llm.arrow_text import LETTER, MARK, SPACED, text_bytes
 
 # Bytes that start a visible character: printable ASCII, and the first bytes of ranges without white space
 VISIBLE = np.zeros(256, bool)
 VISIBLE[0x21:0x7F] = VISIBLE[0xC3:0xE0] = VISIBLE[0xE4:0xEE] = True
 
-LETTER = np.zeros(256, bool)
-LETTER[[*range(65, 91), *range(97, 123)]] = True
-MARK = np.zeros(256, bool)
-MARK[list(b".,;:!?")] = True
-
 # Parts that are one unit for the merges; all characters of these ranges are letters
 PLAIN = re.compile(" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+")
 
@@ -105,3 +101,9 @@ class WordEncoder:
         flat, bounds = data.view(self.dtype), offsets[ends] // self.dtype.itemsize
         out = [flat[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
         return out if end is None else [np.append(x, self.dtype.type(end)) for x in out]
+
+
+@functools.lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this process, which all its tasks share."""
+    return WordEncoder(definition)
