@@ -165,7 +165,7 @@ def score_documents(documents: DataFrame, held_out: str, document_id: str = "doc
     model = spark.sparkContext.broadcast(_fit(matrix, n_classes, totals, int(matrix[:, -1].sum())))
 
     def score(rows, codes, ends, own_words):
-        m = model.value
+        m, own_words = model.value, own_words.sort_by("code")
         counts, n_texts = own_words["n"].to_numpy(), np.diff(ends)
         classes, inside = m.emissions(counts, own_words["head"].to_numpy())
         text_of = np.repeat(np.arange(len(rows)), n_texts)

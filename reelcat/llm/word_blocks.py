@@ -1,9 +1,9 @@
 """Joining whole documents with a table of words, without a row per word occurrence.
 
 Documents are taken in blocks. Within a block its distinct words are numbered,
-and each document becomes the sequence of its word numbers. Only the distinct
-words of each block take part in the join on the word; what they are joined
-with goes back to the block and from there to each position.
+and the documents become one sequence of word numbers. Only the distinct
+words of each block are joined with the table, on the word; what they are
+joined with goes back to the block and from there to each position.
 
 The documents are read once for the words and once for the sequences. The id of
 a block is a digest of its words, so if a table changed between both readings,
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelcat.llm.arrow_text import Tokens, as_array, pieces, split
+from reelcat.llm.arrow_text import Tokens, as_array, pieces, split, word_hashes
 
 BLOCK_BYTES = 16 << 20
 
@@ -40,6 +40,28 @@ def splitter(classes: np.ndarray, **options: bool) -> Callable[[pa.Array], Token
     return lambda texts: split(texts, classes, **options)
 
 
+def packed_block_words(documents: DataFrame, text: str, split_texts: Callable[[pa.Array], Tokens], parts: int) -> DataFrame:
+    """The distinct words of each ``block``, as few rows: one for each of ``parts`` parts that words fall into by their hash.
+
+    ``words`` has the words of a part, each followed by a line break, and ``codes`` their packed codes.
+    """
+
+    def words(batches):
+        for _, block, tokens in _blocks(batches, split_texts):
+            part = (word_hashes(tokens.words) % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            bounds = np.searchsorted(part[order], np.arange(parts + 1)).tolist()
+            texts = tokens.words.to_numpy(zero_copy_only=False)[order]
+            for number, (start, stop) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+                if stop > start:
+                    joined = "".join(f"{word}\n" for word in texts[start:stop].tolist()).encode()
+                    yield pa.RecordBatch.from_pylist(
+                        [{"part": number, "block": block, "size": len(joined), "words": pa.compress(joined, codec="zstd", asbytes=True), "codes": packed(order[start:stop])}],
+                        pa.schema({"part": pa.int32(), "block": pa.int64(), "size": pa.int64(), "words": pa.binary(), "codes": pa.binary()}))
+
+    return documents.select(F.col(text).alias("text")).mapInArrow(words, "part int, block long, size long, words binary, codes binary")
+
+
 def block_words(documents: DataFrame, text: str, split_texts: Callable[[pa.Array], Tokens], counted: str | None = None) -> DataFrame:
     """The distinct ``word``s of each ``block`` with their ``code`` in it.
 
@@ -59,41 +81,45 @@ def block_words(documents: DataFrame, text: str, split_texts: Callable[[pa.Array
     return documents.select(F.col(text).alias("text"), use.alias("counted")).mapInArrow(words, "block long, code int, word string, n long")
 
 
-def _packed(codes: np.ndarray) -> bytes:
-    """Numbers by their bytes: all first bytes, then all second ones, so that the many zeros compress away."""
-    return np.ascontiguousarray(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+def packed(numbers: np.ndarray) -> bytes:
+    """Non-negative numbers in few bytes: all their first bytes, then all second ones and so on, compressed."""
+    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return len(numbers).to_bytes(4, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word codes of all documents in a row, and where each document starts and ends."""
-    codes = [np.ascontiguousarray(np.frombuffer(p, np.uint8).reshape(4, -1).T).view("<u4").ravel() for p in packed.to_pylist()]
-    return np.concatenate([np.zeros(0, "<u4"), *codes]).astype(np.int64), np.cumsum([0, *map(len, codes)])
+def unpacked(data: bytes) -> np.ndarray:
+    """The numbers that ``packed`` took."""
+    size = int.from_bytes(data[:4], "little")
+    planes = pa.decompress(data[4:], decompressed_size=4 * size, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, size).T).view("<u4").ravel().astype(np.int64)
 
 
 def with_block_words(documents: DataFrame, columns: dict[str, str], text: str, split_texts: Callable[[pa.Array], Tokens], words: DataFrame,
                      function: Callable[[pa.Table, np.ndarray, np.ndarray, pa.Table], pa.Table], schema: str | T.StructType) -> DataFrame:
-    """Bring the rows of ``words`` (``block``, ``code`` and more) back to the documents of each block.
+    """Bring rows about the words of each ``block`` back to its documents.
 
     ``function`` gets the documents' ``columns`` under their new names, all word codes of the block, where each
-    document starts and ends among them, and the block's words in order of their code; it returns the result's rows.
+    document starts and ends among them, and the block's rows of ``words`` in any order; it returns the result's rows.
     """
-    kept = [T.StructField(new, documents.schema[old].dataType) for new, old in columns.items()]
-    coded_schema = T.StructType([*kept, T.StructField("block", T.LongType()), T.StructField("codes", T.BinaryType())])
 
     def code(batches):
         for piece, block, tokens in _blocks(batches, split_texts):
-            ends = tokens.ends().tolist()
-            codes = [_packed(tokens.codes[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([*(piece[f.name] for f in kept), pa.array(np.full(len(piece), block)), pa.array(codes, pa.binary())],
-                                             names=coded_schema.names)
+            rows = pa.BufferOutputStream()
+            with pa.ipc.new_stream(rows, (kept := piece.select(list(columns))).schema) as stream:
+                stream.write_batch(kept)
+            yield pa.RecordBatch.from_pylist([{"block": block, "rows": rows.getvalue().to_pybytes(), "counts": packed(tokens.counts), "codes": packed(tokens.codes)}],
+                                             pa.schema({"block": pa.int64(), "rows": pa.binary(), "counts": pa.binary(), "codes": pa.binary()}))
 
     def attach(coded: pa.Table, own_words: pa.Table) -> pa.Table:
-        codes, ends = unpacked(coded["codes"])
-        own_words = own_words.sort_by("code")
-        if codes.max(initial=-1) >= len(own_words):
-            raise RuntimeError("the documents changed while they were read")
-        return function(coded, codes, ends, own_words)
+        results = []
+        for row in coded.to_pylist():  # one, unless two blocks are equal
+            codes = unpacked(row["codes"])
+            if len(codes) and not len(own_words):
+                raise RuntimeError("the documents changed while they were read")
+            rows = pa.ipc.open_stream(row["rows"]).read_all()
+            results.append(function(rows, codes, np.concatenate([[0], np.cumsum(unpacked(row["counts"]))]), own_words))
+        return pa.concat_tables(results) if results else pa.schema([]).empty_table()
 
     narrow = documents.select(*(F.col(old).alias(new) for new, old in columns.items()), F.col(text).alias("text"))
-    coded = narrow.mapInArrow(code, coded_schema)
+    coded = narrow.mapInArrow(code, "block long, rows binary, counts binary, codes binary")
     return coded.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(attach, schema)

@@ -9,7 +9,6 @@ by one. Only the id and text columns are read, so others may have any name.
 """
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +16,13 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from reelcat.llm.arrow_text import SPACED, pieces, text_bytes
-from reelcat.llm.tokens import tokenizer_text, word_encoder
-from reelcat.llm.word_blocks import block_words, splitter, with_block_words
+from reelcat.llm.tokens import GROUP, tokenizer_text, word_encoder
+from reelcat.llm.word_blocks import packed, packed_block_words, splitter, unpacked, with_block_words
 from reelcat.session import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+# The word table is dealt out in a few more parts than Spark has shuffle partitions, to even them out
+PARTS_PER_PARTITION = 4
 # No unit of the tokenizer crosses white space or starts with a letter and goes on with a mark
 SPLIT = splitter(SPACED, before_marks=True)
 
@@ -31,26 +32,38 @@ def encode_documents(documents: DataFrame, tokenizer: str, document_id: str = "d
 
     ``tokenizer`` is the definition, as JSON text, of a tokenizer whose units are words without white space.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(tokenizer)
-
-    @F.pandas_udf(T.BinaryType())
-    def encode(words: pd.Series) -> pd.Series:
-        encodings = word_encoder(definition.value).tokenizer.encode_batch_fast(words.tolist(), add_special_tokens=False)
-        return pd.Series([np.array(e.ids, "<u4").tobytes() for e in encodings])
-
-    words = block_words(documents, text, SPLIT).repartition("word")
-    encoded = words.select("word").distinct().select("word", encode("word").alias("ids"))
-    placed = words.join(encoded, "word").select("block", "code", "ids")
+    spark = documents.sparkSession
+    definition = spark.sparkContext.broadcast(tokenizer)
+
+    def encode(batches):
+        """Joins the words of all blocks that fall into one part with their ids; each is encoded once."""
+        known: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                words = pa.decompress(row["words"], decompressed_size=row["size"], codec="zstd", asbytes=True).decode().split("\n")[:-1]
+                new = [word for word in words if word not in known]
+                for start in range(0, len(new), GROUP):
+                    group = new[start : start + GROUP]
+                    encodings = word_encoder(definition.value).tokenizer.encode_batch_fast(group, add_special_tokens=False)
+                    known.update((word, np.array(e.ids, np.uint32)) for word, e in zip(group, encodings, strict=True))
+                ids = [known[word] for word in words]
+                yield pa.RecordBatch.from_pylist(
+                    [{"block": row["block"], "codes": row["codes"], "sizes": packed(np.array([len(i) for i in ids])), "ids": packed(np.concatenate(ids))}],
+                    pa.schema({"block": pa.int64(), "codes": pa.binary(), "sizes": pa.binary(), "ids": pa.binary()}))
+
+    parts = PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    encoded = packed_block_words(documents, text, SPLIT, parts).repartition("part").mapInArrow(encode, "block long, codes binary, sizes binary, ids binary")
 
     def join_ids(rows, codes, ends, own_words):
-        ids = own_words["ids"].combine_chunks().cast(pa.binary()).take(pa.array(codes))
-        _, data = text_bytes(ids)
-        bounds = pa.py_buffer(data[ends].astype(np.int32))
-        whole = pa.Array.from_buffers(pa.binary(), len(rows), [None, bounds, ids.buffers()[2] or pa.py_buffer(b"")])
-        return pa.table({"id": rows["id"], "ids": whole})
+        own, sizes, ids = (np.concatenate([np.zeros(0, np.int64), *map(unpacked, own_words[c].to_pylist())]) for c in ("codes", "sizes", "ids"))
+        offsets = pa.py_buffer(np.concatenate([[0], 4 * np.cumsum(sizes)]).astype(np.int32))
+        by_word = pa.Array.from_buffers(pa.binary(), len(own), [None, offsets, pa.py_buffer(ids.astype("<u4"))])
+        placed = by_word.take(pa.array(np.argsort(own)[codes]))
+        bounds = pa.py_buffer(text_bytes(placed)[1][ends].astype(np.int32))
+        return pa.table({"id": rows["id"], "ids": pa.Array.from_buffers(pa.binary(), len(rows), [None, bounds, placed.buffers()[2] or pa.py_buffer(b"")])})
 
     schema = T.StructType([T.StructField("id", documents.schema[document_id].dataType), T.StructField("ids", T.BinaryType())])
-    return with_block_words(documents, {"id": document_id}, text, SPLIT, placed, join_ids, schema).withColumnRenamed("id", document_id)
+    return with_block_words(documents, {"id": document_id}, text, SPLIT, encoded, join_ids, schema).withColumnRenamed("id", document_id)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str, document_id: str = "doc_id", ids: str = "ids") -> DataFrame:
