@@ -31,6 +31,8 @@ CLASSES = 64
 # Weight, in occurrences, of a class's overall frequency in its frequency after another class
 SMOOTHING = 5.0
 BASE_PRIOR = 0.1
+# Clustering ends after a round that makes the training texts less than so much likelier per word (natural logarithm)
+LEAST_GAIN = 1e-3
 SPLIT = splitter(SPACED, lower=True)
 
 
@@ -67,16 +69,16 @@ def _entropy(counts: np.ndarray) -> np.ndarray:
 def exchange_classes(matrix: np.ndarray, n_classes: int) -> np.ndarray:
     """A class for each word of a transition matrix; its last two places keep classes of their own.
 
-    Each word in turn goes to the class that makes the transitions between classes most likely, until none moves.
+    Each word in turn goes to the class that makes the transitions between classes most likely, until a round gains less than ``LEAST_GAIN``.
     """
     n_words = len(matrix) - 2
     classes = np.append(np.arange(n_words) % n_classes, [n_classes, n_classes + 1])
     size = n_classes + 2
     between = np.zeros((size, size))
     np.add.at(between, (classes[:, None], classes[None, :]), matrix)
-    moved = True
-    while moved:
-        moved = False
+    gained = np.inf
+    while gained > LEAST_GAIN * matrix.sum():
+        gained = 0.0
         for word in range(n_words):
             own, old = matrix[word, word], classes[word]
             after = np.bincount(classes, matrix[word], size)
@@ -95,9 +97,7 @@ def exchange_classes(matrix: np.ndarray, n_classes: int) -> np.ndarray:
             n_after, n_before = rest.sum(1), columns.sum(1)
             gain -= _entropy(n_after + after.sum() + own) - _entropy(n_after) + _entropy(n_before + before.sum() + own) - _entropy(n_before)
             new = int(np.argmax(gain))
-            if gain[new] <= gain[old] + 1e-6:
-                new = old
-            moved |= new != old
+            gained += gain[new] - gain[old]
             classes[word] = new
             between[new] += after
             between[:, new] += before

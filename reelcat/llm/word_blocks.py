@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from reelcat.llm.arrow_text import Tokens, as_array, pieces, split, word_hashes
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def _blocks(batches, split_texts: Callable[[pa.Array], Tokens]):
