@@ -1,21 +1,14 @@
 """Streaming form of the ingest: landed pages and credits in, new movies appended once per id.
 
 Two file streams stage the landed pages and credits, each micro-batch into its
-own folder (replays overwrite their own folder). After each pages batch the job
-appends the movies of every *closed* run: a run closes once both landings have
-progressed ``lateness`` past the end of its day, so its late pages and credits
-have arrived. Closed runs form a prefix in day order, so each id's first
-listing among them is its first listing overall, and the appended rows are
-exactly those of a day-ordered catch-up. When the input is known to be complete
-(an available-now run has drained both folders) :meth:`IngestStream.close_all`
-closes every run.
+own folder (replays overwrite their own folder), in whatever order files
+arrive. Nothing is appended until the caller declares the landing complete with
+:meth:`IngestStream.close_all`, because any later file could change which
+listing of a movie is its first. The appended rows are then exactly those of a
+day-ordered catch-up over all staged files.
 
 Appends go to ``sink/emit_id=<n>`` and skip ids already in the store or the
-sink (an anti-join), so restarts and replays never repeat or rewrite a row.
-
-The work per batch is incremental: staged input is partitioned by run day, and
-each emission reads only the runs that closed since the previous emission
-(recorded in a small progress table), pruning older days at the file level.
+sink (an anti-join), so restarts and repeated calls never repeat or rewrite a row.
 """
 
 import uuid
@@ -44,7 +37,6 @@ class IngestStream:
     credits_path: str
     store_paths: tuple[str, ...]
     work: str
-    lateness_days: int = 7
     max_files: int | None = None
 
     @property
@@ -68,67 +60,13 @@ class IngestStream:
             .parquet(f"{self.work}/staged_{name}/batch_id={batch_id}")
         )
 
-    def _emitted_upto(self, exclude_emit: str):
-        """Run day before which every run has been emitted, or None before the first emission."""
-        progress = read_parquet_if_exists(
-            self.spark, f"{self.work}/progress", T.StructType([T.StructField("upto", T.DateType())])
-        )
-        if progress is None:
-            return None
-        return progress.where(F.col("emit_id") != exclude_emit).agg(F.max("upto")).first()[0]
-
-    def appended(self, exclude_emit: str | None = None) -> DataFrame:
+    def appended(self) -> DataFrame:
         """Rows the job has appended so far (store columns)."""
         df = read_parquet_if_exists(self.spark, self.sink, SINK)
         if df is None:
             return self.spark.createDataFrame([], schemas.STORE)
-        if exclude_emit is not None:
-            df = df.where(F.col("emit_id") != exclude_emit)
         return df.select(*schemas.STORE_COLUMNS)
 
-    def _closed_before(self):
-        """First run day that is not closed yet, from both landings' progress."""
-        lag = self.lateness_days
-        progress = [
-            self._staged(name, schema).agg(F.date_sub(F.to_date(F.max("landed_at")), lag)).first()[0]
-            for name, schema in (("pages", schemas.PAGE), ("credits", schemas.CREDITS))
-        ]
-        if any(p is None for p in progress):
-            return None
-        return min(progress)
-
-    def emit(self, emit_id: str, closed_before=None, close_all: bool = False) -> None:
-        """Append the new movies of all closed runs (or of every run with ``close_all``)."""
-        if closed_before is None and not close_all:
-            return
-        in_window = F.lit(True)
-        lower = self._emitted_upto(emit_id)
-        if lower is not None:
-            in_window = in_window & (F.col("run_date") >= F.lit(lower))
-        if not close_all:
-            in_window = in_window & (F.col("run_date") < F.lit(closed_before))
-        pages = self._staged("pages", schemas.PAGE).where(in_window)
-        creds = self._staged("credits", schemas.CREDITS).where(in_window)
-        known = scan_store(self.spark, *self.store_paths).select("id").unionByName(
-            self.appended(exclude_emit=emit_id).select("id")
-        )
-        rows = ingest_backfill(pages, creds, known)
-        (
-            rows.withColumn("emit_id", F.lit(emit_id))
-            .write.mode("overwrite")
-            .partitionBy("emit_id")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.sink)
-        )
-        if not close_all:
-            self.spark.createDataFrame([(closed_before,)], "upto date").write.mode("overwrite").parquet(
-                f"{self.work}/progress/emit_id={emit_id}"
-            )
-
-    def _on_pages(self, batch: DataFrame, batch_id: int) -> None:
-        self._stage("pages", batch, batch_id)
-        self.emit(f"b{batch_id:012d}", self._closed_before())
-
     def start(self, trigger: dict):
         """Start both staging streams; returns (credits query, pages query)."""
         credits = (
@@ -140,7 +78,7 @@ class IngestStream:
         )
         pages = (
             file_stream(self.spark, self.pages_path, schemas.PAGE, self.max_files)
-            .writeStream.foreachBatch(self._on_pages)
+            .writeStream.foreachBatch(lambda df, bid: self._stage("pages", df, bid))
             .option("checkpointLocation", f"{self.work}/_checkpoints/pages")
             .trigger(**trigger)
             .start()
@@ -148,7 +86,7 @@ class IngestStream:
         return credits, pages
 
     def run_available_now(self) -> None:
-        """Drain everything that has landed, then close every run."""
+        """Drain everything that has landed, then append the new movies."""
         credits, pages = self.start({"availableNow": True})
         for q in (credits, pages):
             q.awaitTermination()
@@ -157,5 +95,7 @@ class IngestStream:
         self.close_all()
 
     def close_all(self) -> None:
-        """Declare the landing complete: append the new movies of every run."""
-        self.emit(f"close-{uuid.uuid4().hex[:12]}", close_all=True)
+        """Declare the landing complete: append the new movies of every staged run."""
+        known = scan_store(self.spark, *self.store_paths).select("id").unionByName(self.appended().select("id"))
+        rows = ingest_backfill(self._staged("pages", schemas.PAGE), self._staged("credits", schemas.CREDITS), known)
+        rows.write.parquet(f"{self.sink}/emit_id=close-{uuid.uuid4().hex[:12]}")

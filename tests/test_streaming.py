@@ -21,9 +21,10 @@ def tables(spark, data_root):
     }
 
 
-def _land_in_chunks(df, folder, chunks, descending=False):
+def _land_in_chunks(df, folder, chunks, descending=False, shuffled=False):
     """Write rows to a landing folder as ``chunks`` files in landed_at order; returns writers."""
     order = F.col("landed_at").desc() if descending else F.col("landed_at")
+    order = F.xxhash64("landed_at", "feed") if shuffled else order
     ranked = df.withColumn("_chunk", F.ntile(chunks).over(Window.orderBy(order)))
 
     def land(i):
@@ -38,10 +39,11 @@ def _await(queries):
         assert q.exception() is None
 
 
-def test_ingest_stream_equals_backfill_across_restart(spark, tables, scratch):
+@pytest.mark.parametrize("order", [{}, {"descending": True}, {"shuffled": True}], ids=["oldest", "newest", "shuffled"])
+def test_ingest_stream_equals_backfill_across_restart(spark, tables, scratch, order):
     pages_dir, credits_dir, work = f"{scratch}/pages", f"{scratch}/credits", f"{scratch}/work"
-    page_chunks = _land_in_chunks(tables["pages"], pages_dir, 4)
-    credit_chunks = _land_in_chunks(tables["credits"], credits_dir, 4)
+    page_chunks = _land_in_chunks(tables["pages"], pages_dir, 4, **order)
+    credit_chunks = _land_in_chunks(tables["credits"], credits_dir, 4, **order)
     for land in page_chunks[:2] + credit_chunks[:2]:
         land()
 
