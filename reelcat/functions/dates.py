@@ -14,6 +14,8 @@ DAY_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _DATE_WRAPPER = T.StructType([T.StructField("$date", T.StringType())])
 _NUMBER_LONG = T.StructType([T.StructField("$numberLong", T.StringType())])
 _INTEGER_TEXT = r"^-?[0-9]+$"
+# Epoch milliseconds of the first and last instant of the years 1 to 9999
+_FIRST_MILLIS, _LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def day_text_to_date(text: Column) -> Column:
@@ -63,7 +65,7 @@ def decode_ejson_date(raw: Column) -> Column:
         F.when(number_long.rlike(_INTEGER_TEXT), number_long.try_cast("long")),
     )
     return F.coalesce(
-        F.timestamp_millis(millis),
+        F.timestamp_millis(F.when(millis.between(_FIRST_MILLIS, _LAST_MILLIS), millis)),
         F.when(~inner.startswith("{"), inner.try_cast("timestamp")),
         F.when(inner.isNull(), parse_day_text(raw)),
     )

@@ -25,7 +25,7 @@ def normalize_title_text(title: str | None) -> str | None:
     """NFC, full case folding, white-space runs collapsed to one space, trimmed."""
     if title is None:
         return None
-    folded = unicodedata.normalize("NFC", title).casefold()
+    folded = unicodedata.normalize("NFC", unicodedata.normalize("NFC", title).casefold())
     return _WHITESPACE.sub(" ", folded).strip()
 
 

@@ -186,10 +186,10 @@ def days_to_trend(listed: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_movies_per_day(listed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct movies listed per day over all feeds (HyperLogLog++)."""
+def approx_distinct_movies_per_day(listed: DataFrame, index_bits: int = 16) -> DataFrame:
+    """Approximate distinct movies listed per day over all feeds (HyperLogLog)."""
     return listed.groupBy("run_date").agg(
-        F.approx_count_distinct(F.col("m.id"), rsd).cast("double").alias("movies")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("m.id"), index_bits)).cast("double").alias("movies")
     )
 
 
@@ -295,44 +295,34 @@ def movie_stats_upsert(store: DataFrame, listed: DataFrame) -> DataFrame:
     return dimension.join(updates.select("id"), "id", "left_anti").unionByName(updates)
 
 
-def popularity_forecast(history: DataFrame, min_points: int = 2) -> DataFrame:
-    """Next-day popularity of each trending movie from a least-squares trend.
+def popularity_forecast(history: DataFrame) -> DataFrame:
+    """Next-day popularity of each trending movie: its last value and a damped part of its last change.
 
-    Per movie, the daily popularity (highest over feeds) is fitted as a line in
-    the day number with sums of x, y, xy and x², which aggregate with map-side
-    partial aggregation. The forecast is that line one day after the movie's
-    last listing, floored at zero; with fewer than ``min_points`` days it is the
-    last value.
+    A movie's value per day is the highest over all feeds. How much of a change
+    carries on to the next day is one factor for all movies, fitted by least
+    squares on every pair of successive daily changes; if changes do not carry
+    on, the forecast is the last value. Forecasts are never below zero.
     """
     daily = (
         history.where(F.col("popularity").isNotNull())
         .groupBy("id", "run_date")
         .agg(F.max("popularity").alias("y"))
-        .withColumn("x", F.unix_date("run_date").cast("double"))
     )
-    fit = daily.groupBy("id").agg(
-        F.count("*").alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.max(F.struct("run_date", "y")).alias("last"),
-    )
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom)
-    intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
-    target = F.date_add(F.col("last.run_date"), 1)
-    trend = intercept + slope * F.unix_date(target).cast("double")
-    forecast = F.when((F.col("n") >= min_points) & slope.isNotNull(), F.greatest(trend, F.lit(0.0))).otherwise(
-        F.col("last.y")
-    )
-    return fit.select(
+    # A movie has one row per day here
+    days = Window.partitionBy("id").orderBy("run_date")
+    pace = (F.col("y") - F.lag("y").over(days)) / F.datediff("run_date", F.lag("run_date").over(days))
+    paced = daily.withColumn("pace", pace)
+    pairs = paced.withColumn("before", F.lag("pace").over(days))
+    carried = pairs.agg((F.sum(F.col("pace") * F.col("before")) / F.nullif(F.sum(F.when(F.col("pace").isNotNull(), F.col("before") ** 2)), F.lit(0.0))).alias("f"))
+    factor = min(max(carried.first()["f"] or 0.0, 0.0), 1.0)
+    last = paced.groupBy("id").agg(F.max(F.struct("run_date", "y", "pace")).alias("last"), F.count("*").alias("days_observed"))
+    return last.select(
         "id",
         F.col("last.run_date").alias("last_run_date"),
         F.col("last.y").alias("last_popularity"),
-        target.alias("forecast_date"),
-        forecast.alias("forecast_popularity"),
-        F.col("n").alias("days_observed"),
+        F.date_add("last.run_date", 1).alias("forecast_date"),
+        F.greatest(F.col("last.y") + F.coalesce("last.pace", F.lit(0.0)) * factor, F.lit(0.0)).alias("forecast_popularity"),
+        "days_observed",
     )
 
 

@@ -342,8 +342,15 @@ def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Trending analytics -----------------------------------------------------------
 
 
+# What the analytics use of a listed movie; long texts such as the overview stay unread
+_TRENDING_FIELDS = (
+    "id", "title", "popularity", "vote_average", "vote_count", "original_language", "genre_ids", "release_date"
+)
+
+
 def _listed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listings.listings(_pages(spark, tables_dir))
+    path = table_path(tables_dir, "feed_pages")
+    return listings.listings(landing.read_feed_pages(use_utc(spark), path, movie_fields=_TRENDING_FIELDS))
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:

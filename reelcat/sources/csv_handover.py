@@ -7,11 +7,11 @@ keep text exactly: quotes are doubled, whitespace is kept, null is written as
 read back with ``multiLine``. The folder is read as a whole, by header name.
 
 Spark's CSV reader cannot tell a quoted empty field from an unquoted one, so
-null needs a token of its own; the exact text ``\\N`` is therefore reserved
-and reads back as null.
+null needs a token of its own. A text that starts with a backslash is written
+with one more, so the text ``\\N`` differs from that token.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,14 @@ CSV_OPTIONS = {
 }
 
 
+def _escaped(text: Column) -> Column:
+    return F.when(text.startswith("\\"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _unescaped(text: Column) -> Column:
+    return F.when(text.startswith("\\"), F.substring(text, 2, 2**31 - 1)).otherwise(text)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False, replace: bool = False) -> None:
     """Write a folder of CSV part files with a header.
 
@@ -36,7 +44,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, replace: bool
     otherwise the write fails). ``single_file`` funnels all rows through one
     task into one part file; use it only when a consumer cannot read a folder.
     """
-    out = df.repartition(1) if single_file else df
+    out = df.select(*[_escaped(F.col(f"`{f.name}`")).alias(f.name) if f.dataType == T.StringType() else F.col(f"`{f.name}`") for f in df.schema.fields])
+    out = out.repartition(1) if single_file else out
     out.write.mode("overwrite" if replace else "errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
@@ -53,4 +62,4 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("emptyValue", "")
         .csv(path)
     )
-    return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+    return raw.select(*[_unescaped(F.col(f"`{f.name}`")).cast(f.dataType).alias(f.name) for f in schema.fields])

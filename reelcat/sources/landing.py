@@ -19,11 +19,23 @@ def _json_reader(spark: SparkSession, schema: T.StructType):
     )
 
 
-def read_feed_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Landed trending pages with the ``PAGE`` schema."""
+def page_schema(movie_fields: tuple[str, ...] | None = None) -> T.StructType:
+    """The ``PAGE`` schema, with only the named fields of the listed movies if given."""
+    if movie_fields is None:
+        return schemas.PAGE
+    movie = schemas.PAGE["results"].dataType.elementType
+    results = T.ArrayType(T.StructType([f for f in movie.fields if f.name in movie_fields]))
+    return T.StructType([T.StructField(f.name, results) if f.name == "results" else f for f in schemas.PAGE.fields])
+
+
+def read_feed_pages(
+    spark: SparkSession, path: str, fmt: str = "parquet", movie_fields: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Landed trending pages; with ``movie_fields`` only these fields of the movies are read."""
+    schema = page_schema(movie_fields)
     if fmt == "json":
-        return _json_reader(spark, schemas.PAGE).json(path)
-    return spark.read.schema(schemas.PAGE).parquet(path)
+        return _json_reader(spark, schema).json(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_credits(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -87,7 +87,7 @@ def test_snapshot_quarantines_cut_and_empty_lines(spark):
 
 
 def test_csv_round_trip_is_lossless(spark, scratch):
-    texts = [t for t in TRICKY_TEXT if t != csv_handover.NULL_TOKEN]
+    texts = [*TRICKY_TEXT, "\\N", "\\\\N", "\\", None]
     rows = [(i, t, "movie", None if i % 2 else "en", t) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, schemas.PAIRS)
     csv_handover.write_csv(df.repartition(3), f"{scratch}/csv")
@@ -96,18 +96,18 @@ def test_csv_round_trip_is_lossless(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
 
 
-def test_csv_null_token_is_reserved(spark, scratch):
-    # The one text that cannot survive: the null token itself reads back as null.
-    df = spark.createDataFrame([(1, csv_handover.NULL_TOKEN, "movie", "en", "x")], schemas.PAIRS)
-    csv_handover.write_csv(df, f"{scratch}/csv")
-    assert csv_handover.read_csv(spark, f"{scratch}/csv", schemas.PAIRS).first().title is None
-
-
 def test_normalized_titles():
     assert normalize_title_text("  The\nLast  LIGHTHOUSE ") == "the last lighthouse"
     assert normalize_title_text("Café") == normalize_title_text("Café")
     assert normalize_title_text("STRASSE") == normalize_title_text("straße")
     assert normalize_title_text(None) is None
+    # Case folding takes this letter apart; the key is composed again
+    assert normalize_title_text("\u0390") == normalize_title_text("\u0399\u0308\u0301") == "\u0390"
+
+
+def test_snapshot_date_out_of_range_is_null(spark):
+    lines = spark.createDataFrame([(1, '{"id": 1, "created_at": {"$date": 99999999999999999}}')], "line_id long, line string")
+    assert snapshot.decode_documents(snapshot.parse_snapshot_text(lines)).first().created_at is None
 
 
 def test_strict_day_parsing_fails_on_bad_text(spark):

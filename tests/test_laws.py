@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelcat import schemas
 from reelcat.functions.text import normalize_title_text
-from reelcat.operators import listings, trending
+from reelcat.operators import listings, store_ops, trending
 from reelcat.plans import jobs
 
 
@@ -158,3 +158,13 @@ def test_forecast_extends_a_linear_trend(spark):
     assert got.forecast_date == dt.date(2024, 1, 6)
     assert got.forecast_popularity == pytest.approx(22.0)
     assert got.days_observed == 5
+
+
+def test_language_without_a_cast_counts_no_actors(spark):
+    store = spark.createDataFrame([("xx", None), ("en", [("Acting", "A")])], "original_language string, cast array<struct<known_for_department string, original_name string>>")
+    assert {r.original_language: r.actors for r in store_ops.approx_distinct_actors(store).collect()} == {"xx": 0, "en": 1}
+
+
+def test_analytics_leave_overviews_unread(spark, data_root):
+    plan = jobs.trending_streaks(spark, f"{data_root}/sf0.001")._jdf.queryExecution().toString()
+    assert "overview" not in plan
