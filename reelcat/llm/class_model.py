@@ -72,7 +72,7 @@ def exchange_classes(matrix: np.ndarray, n_classes: int) -> np.ndarray:
     Each word in turn goes to the class that makes the transitions between classes most likely, until a round gains less than ``LEAST_GAIN``.
     """
     n_words = len(matrix) - 2
-    classes = np.append(np.arange(n_words) % n_classes, [n_classes, n_classes + 1])
+    classes = np.append(np.minimum(np.arange(n_words), n_classes - 1), [n_classes, n_classes + 1])
     size = n_classes + 2
     between = np.zeros((size, size))
     np.add.at(between, (classes[:, None], classes[None, :]), matrix)
@@ -94,7 +94,8 @@ def exchange_classes(matrix: np.ndarray, n_classes: int) -> np.ndarray:
             corner = between[diagonal, diagonal]
             gain -= _entropy(corner + after[diagonal]) + _entropy(corner + before[diagonal]) - _entropy(corner)
             gain += _entropy(corner + after[diagonal] + before[diagonal] + own)
-            n_after, n_before = rest.sum(1), columns.sum(1)
+            # How often each class stands first and second in a pair, wherever the word goes
+            n_after, n_before = rest.sum(1) + before[diagonal], columns.sum(1) + after[diagonal]
             gain -= _entropy(n_after + after.sum() + own) - _entropy(n_after) + _entropy(n_before + before.sum() + own) - _entropy(n_before)
             new = int(np.argmax(gain))
             gained += gain[new] - gain[old]
