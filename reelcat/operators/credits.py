@@ -45,9 +45,9 @@ def credits_latest(credits: DataFrame) -> DataFrame:
     return latest_per_id(trimmed, ["cast", "crew", "cast_size", "crew_size"])
 
 
-def current_raw_credits(credits: DataFrame) -> DataFrame:
-    """One row per movie with its latest landed cast and crew, untrimmed."""
-    return latest_per_id(usable_credits(credits), ["cast", "crew"])
+def current_raw_credits(credits: DataFrame, lists: tuple[str, ...] = ("cast", "crew")) -> DataFrame:
+    """One row per movie with its latest landed cast and crew, or one of them, untrimmed."""
+    return latest_per_id(usable_credits(credits), list(lists))
 
 
 def credited_people(credits: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def directors_per_movie(credits: DataFrame) -> DataFrame:
         lambda m: m["original_name"],
     )
     return (
-        current_raw_credits(credits)
+        current_raw_credits(credits, ("crew",))
         .select("id", sorted_distinct(directors).alias("directors"))
         .where(F.size("directors") > 0)
     )

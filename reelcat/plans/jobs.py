@@ -40,8 +40,10 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.read_feed_pages(use_utc(spark), table_path(tables_dir, "feed_pages"))
 
 
-def _credits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.read_credits(use_utc(spark), table_path(tables_dir, "movie_credits"))
+def _credits(spark: SparkSession, tables_dir: str, *member_fields: str) -> DataFrame:
+    """Landed credits, with only the named fields of cast and crew members if any are named."""
+    path = table_path(tables_dir, "movie_credits")
+    return landing.read_credits(use_utc(spark), path, member_fields=member_fields or None)
 
 
 def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,18 +140,19 @@ def coactor_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def credits_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current, trimmed cast-and-crew row per movie."""
-    return credits.credits_latest(_credits(spark, tables_dir))
+    return credits.credits_latest(_credits(spark, tables_dir, "original_name", "known_for_department", "job"))
 
 
 def people_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per credited person with current attributes and reach, merged into the people table."""
-    people = credits.people_dimension(_credits(spark, tables_dir))
+    fields = ("id", "name", "original_name", "gender", "known_for_department")
+    people = credits.people_dimension(_credits(spark, tables_dir, *fields))
     return tables.upsert(spark, fresh_dir(spark, "people"), people, ["person_id"])
 
 
 def movie_people_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each movie's current credits, one row per person and role."""
-    return credits.movie_people_bridge(_credits(spark, tables_dir))
+    return credits.movie_people_bridge(_credits(spark, tables_dir, "id", "credit_id", "name", "character", "job"))
 
 
 def namesakes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,17 +162,17 @@ def namesakes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def directors_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Directors of each movie from its current credits."""
-    return credits.directors_per_movie(_credits(spark, tables_dir))
+    return credits.directors_per_movie(_credits(spark, tables_dir, "original_name", "job"))
 
 
 def dual_role_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People both in the cast and in the crew of a movie."""
-    return credits.dual_role_people(_credits(spark, tables_dir))
+    return credits.dual_role_people(_credits(spark, tables_dir, "id", "job"))
 
 
 def credits_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cast names added and removed between successive landings of a movie."""
-    return credits.credits_changes(_credits(spark, tables_dir))
+    return credits.credits_changes(_credits(spark, tables_dir, "original_name"))
 
 
 def frequent_cast_members(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,9 +305,11 @@ def backfill_missing_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
     repairs = ingest.backfill_credit_repairs(appended, credits.credits_latest(_credits(spark, tables_dir)))
     repairs.write.parquet(f"{out}/repairs")
     repairs = spark.read.parquet(f"{out}/repairs")
-    repaired = ingest.apply_credit_repairs(appended, repairs).checkpoint(eager=True)
+    days = appended.join(repairs.select("id"), "id", "left_semi").select("ingest_date").distinct()
+    touched = appended.join(days, "ingest_date", "left_semi")
+    repaired = ingest.apply_credit_repairs(touched, repairs).select(*schemas.STORE_COLUMNS).checkpoint(eager=True)
     (
-        repaired.select(*schemas.STORE_COLUMNS)
+        cluster_for_write(repaired, ("ingest_date",), ("id",))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ingest_date")
@@ -478,15 +483,19 @@ def publish_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the store into a catalog table partitioned by ingest day and media type."""
+    """Load the store into a catalog table partitioned by ingest day and media type.
+
+    Partition folders cannot tell an empty text from null, so the table is
+    partitioned by a copy of the media type and keeps the original as data.
+    """
     out = fresh_dir(spark, "warehouse")
     table = warehouse.create_or_load(
         spark,
-        _store(spark, tables_dir),
+        _store(spark, tables_dir).withColumn("media", F.nullif("media_type", F.lit(""))),
         unique_name("warehouse"),
         "movies",
         out,
-        partition_by=("ingest_date", "media_type"),
+        partition_by=("ingest_date", "media"),
         comment="Movie store by ingest day and media type",
     )
     return spark.table(table).select(*schemas.STORE_COLUMNS)
@@ -570,7 +579,7 @@ def coactor_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def actor_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Communities of frequent co-stars by label propagation."""
+    """Communities of actors who share more titles than chance would give."""
     return graph_algos.actor_communities(_built_edges(spark, tables_dir))
 
 

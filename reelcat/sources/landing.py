@@ -19,30 +19,36 @@ def _json_reader(spark: SparkSession, schema: T.StructType):
     )
 
 
-def page_schema(movie_fields: tuple[str, ...] | None = None) -> T.StructType:
-    """The ``PAGE`` schema, with only the named fields of the listed movies if given."""
-    if movie_fields is None:
-        return schemas.PAGE
-    movie = schemas.PAGE["results"].dataType.elementType
-    results = T.ArrayType(T.StructType([f for f in movie.fields if f.name in movie_fields]))
-    return T.StructType([T.StructField(f.name, results) if f.name == "results" else f for f in schemas.PAGE.fields])
+def _narrow(schema: T.StructType, lists: tuple[str, ...], fields: tuple[str, ...] | None) -> T.StructType:
+    """The schema, with only the named fields in the elements of its ``lists`` if given."""
+    if fields is None:
+        return schema
+
+    def narrowed(column: T.StructField) -> T.StructField:
+        if column.name not in lists:
+            return column
+        element = column.dataType.elementType
+        return T.StructField(column.name, T.ArrayType(T.StructType([f for f in element.fields if f.name in fields])))
+
+    return T.StructType([narrowed(f) for f in schema.fields])
 
 
 def read_feed_pages(
     spark: SparkSession, path: str, fmt: str = "parquet", movie_fields: tuple[str, ...] | None = None
 ) -> DataFrame:
     """Landed trending pages; with ``movie_fields`` only these fields of the movies are read."""
-    schema = page_schema(movie_fields)
+    schema = _narrow(schemas.PAGE, ("results",), movie_fields)
     if fmt == "json":
         return _json_reader(spark, schema).json(path)
     return spark.read.schema(schema).parquet(path)
 
 
-def read_credits(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Landed credits responses with the ``CREDITS`` schema."""
+def read_credits(
+    spark: SparkSession, path: str, fmt: str = "parquet", member_fields: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Landed credits responses; with ``member_fields`` only these fields of cast and crew members are read."""
+    schema = _narrow(schemas.CREDITS, ("cast", "crew"), member_fields)
     if fmt == "json":
-        schema = T.StructType(
-            schemas.CREDITS.fields + [T.StructField("_corrupt_record", T.StringType())]
-        )
+        schema = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
         return _json_reader(spark, schema).json(path)
-    return spark.read.schema(schemas.CREDITS).parquet(path)
+    return spark.read.schema(schema).parquet(path)

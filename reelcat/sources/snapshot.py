@@ -56,18 +56,15 @@ def export_snapshot(store: DataFrame, path: str, replace: bool = False) -> None:
 def parse_snapshot_text(lines: DataFrame, text: str = "line") -> DataFrame:
     """Parse a text column of snapshot lines into documents plus a ``bad_line`` flag.
 
-    A line is bad when it is blank, does not parse, or is not one JSON object.
+    A line is bad unless it is one complete JSON object. A field of another type
+    than expected does not make it bad; the field becomes null.
     """
     doc = F.from_json(F.col(text), SNAPSHOT_DOCUMENT, _PARSE_OPTIONS)
-    parsed = lines.withColumn("doc", doc)
-    bad = (
-        F.col(text).isNull()
-        | (F.trim(F.col(text)) == "")
-        | ~F.trim(F.col(text)).startswith("{")
-        | F.col("doc").isNull()
-        | F.col("doc._corrupt_record").isNotNull()
-    )
-    return parsed.withColumn("bad_line", bad)
+    # Only a single complete value is valid both as the one element of a list and as the value of a key
+    in_list = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.json_object_keys(F.concat(F.lit('{"line":'), text, F.lit("}")))
+    complete = F.ltrim(text).startswith("{") & (in_list == 1) & (F.size(in_object) == 1)
+    return lines.withColumn("doc", doc).withColumn("bad_line", ~F.coalesce(complete, F.lit(False)))
 
 
 def decode_documents(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

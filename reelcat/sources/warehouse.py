@@ -58,14 +58,17 @@ def load_unseen(
 ) -> None:
     """Append the rows whose key the table does not hold yet.
 
-    Columns are matched by name and reordered to the table's order (partition
+    Rows without a key are compared as a whole. Columns are matched by name and reordered to the table's order (partition
     columns last) before the positional ``insertInto``. For a partitioned
     table the rows are range-partitioned on the partition columns and the key
     first, so each partition gets few files and a large one is split over
     several tasks.
     """
     target = spark.table(table)
-    new = rows.join(target.select(key).distinct(), key, "left_anti")
+    new = rows.where(F.col(key).isNotNull()).join(target.select(key).distinct(), key, "left_anti")
+    held = target.where(F.col(key).isNull()).select([F.col(f"`{c}`").alias(f"held_{c}") for c in target.columns])
+    same = [F.col(f"`{c}`").eqNullSafe(F.col(f"`held_{c}`")) for c in target.columns]
+    new = new.unionByName(rows.where(F.col(key).isNull()).join(held, same, "left_anti"))
     if partition_by:
         new = cluster_for_write(new, partition_by, (key,))
     new.select(*[F.col(f"`{c}`") for c in target.columns]).write.insertInto(table)

@@ -86,6 +86,15 @@ def test_snapshot_quarantines_cut_and_empty_lines(spark):
     assert row.id == 1 and row.genre_ids == [1, 2] and row.created_at == dt.datetime(1970, 1, 1)
 
 
+def test_snapshot_line_is_one_object_whatever_its_field_types(spark):
+    good = ['{"id": 1, "vote_count": 12.5, "title": "A"}', ' {"id": 2} ', '{"id": "x", "title": "B"}', "{}"]
+    bad = ['{"id": 3} {"id": 4}', '{"id": 3}, {"id": 4}', '{"id": 3}] x', '{"id": 3}} x', None]
+    parsed = snapshot.parse_snapshot_text(spark.createDataFrame([(line,) for line in good + bad], "line string"))
+    assert [r.bad_line for r in parsed.collect()] == [False] * len(good) + [True] * len(bad)
+    rows = snapshot.decode_documents(parsed.where("NOT bad_line")).select("id", "vote_count", "title").collect()
+    assert list(map(tuple, rows)) == [(1, None, "A"), (2, None, None), (None, None, "B"), (None, None, None)]
+
+
 def test_csv_round_trip_is_lossless(spark, scratch):
     texts = [*TRICKY_TEXT, "\\N", "\\\\N", "\\", None]
     rows = [(i, t, "movie", None if i % 2 else "en", t) for i, t in enumerate(texts)]

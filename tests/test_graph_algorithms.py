@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import random
 from collections import defaultdict, deque
 
 import numpy as np
@@ -131,6 +132,19 @@ def test_communities_cover_every_actor(edges):
     assert sizes.where("n <> size").count() == 0
 
 
+def test_communities_keep_groups_apart_that_stars_connect(spark):
+    rng, rows = random.Random(1), []
+    for group, title in itertools.product(range(4), range(30)):
+        rows += [(f"group {group} actor {a}", f"{group}/{title}") for a in rng.sample(range(12), 4)]
+        rows += [(f"star {s}", f"{group}/{title}") for s in range(2) if rng.random() < 0.5]
+    found = graph_algos.actor_communities(spark.createDataFrame(rows, "src string, dst string")).collect()
+    groups = defaultdict(set)
+    for r in found:
+        if r.actor.startswith("group"):
+            groups[r.community].add(r.actor.split()[1])
+    assert all(len(g) == 1 for g in groups.values()) and len(groups) < 24
+
+
 def _cast_sets(store):
     sets = defaultdict(set)
     for r in store.select("id", "cast").collect():

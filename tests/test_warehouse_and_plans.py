@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelcat import schemas
 from reelcat.operators import credits, listings, pairs
+from reelcat.plans import jobs
 from reelcat.session import unique_name
 from reelcat.sources import warehouse
 from reelcat.sources.store import read_merged_store
@@ -39,6 +40,29 @@ def test_partitioned_table_loads_once_and_prunes(spark, store, scratch):
     assert "PartitionFilters: [isnotnull(ingest_date" in plan
 
 
+def test_second_load_adds_no_rows_without_id(spark, scratch):
+    db, schema = unique_name("wh"), "id long, title string, genre_ids array<int>"
+    rows = spark.createDataFrame([(1, "a", [1]), (None, "b", None), (None, "b", None), (None, None, [2])], schema)
+    name = warehouse.create_or_load(spark, rows, db, "movies", scratch)
+    assert spark.table(name).count() == 4
+    more = rows.unionByName(spark.createDataFrame([(None, "c", [])], schema))
+    warehouse.create_or_load(spark, more, db, "movies", scratch)
+    assert sorted(r.title or "" for r in spark.table(name).collect()) == ["", "a", "b", "b", "c"]
+
+
+def test_warehouse_keeps_empty_media_types(spark, store, scratch):
+    kinds = F.when(F.col("id") % 3 == 0, "").when(F.col("id") % 3 == 1, F.col("media_type"))
+    store.withColumn("media_type", kinds).write.parquet(f"{scratch}/movie_store.parquet")
+    rows = spark.read.parquet(f"{scratch}/movie_store.parquet").select(*schemas.STORE_COLUMNS)
+    table = jobs.store_to_warehouse(spark, scratch)
+    assert table.exceptAll(rows).count() == 0 and rows.exceptAll(table).count() == 0
+
+
+def test_credits_jobs_read_only_their_member_fields(spark, data_root):
+    for job in (jobs.credits_latest, jobs.directors_per_movie, jobs.dual_role_people, jobs.credits_changes):
+        assert "credit_id" not in _plan(job(spark, f"{data_root}/sf0.01"))
+
+
 def test_merged_schema_read_fills_missing_columns(spark, store, scratch):
     old = store.where("ingest_date < '2024-01-01'").drop("crew", "genre_ids")
     old.write.partitionBy("ingest_date").parquet(f"{scratch}/s")
