@@ -1,11 +1,12 @@
 """Quality classifier by importance resampling.
 
 The ratio of two hashed n-gram models, one of target text and one of the raw
-corpus, weighs each document. The corpus is then resampled without replacement
-by Gumbel top-k: a document's key is its log weight plus Gumbel noise, and the
-k largest keys are taken. By default k is the number of documents that are
-about as likely under the target as under the raw model, so the sample drops what
-differs from the target and leaves the rest whole.
+corpus, weighs each document. Only n-grams that are clearly rarer in the target count,
+so a few insults weigh in a long text that is otherwise like the target. The corpus
+is then resampled without replacement by Gumbel top-k: a document's key is its log
+weight plus Gumbel noise, and the k largest keys are taken. By default k is the
+number of documents above the log weight that best parts the labelled target
+documents from the other labelled ones.
 
 The noise is a hash of the document's id and the seed, so a repeated run
 draws the same sample. Documents that tie with the last one are drawn with it. Null
@@ -24,21 +25,25 @@ from reelcat.llm.ngram_models import NgramModels, fit, mark_trusted, trusted_sam
 from reelcat.session import fresh_dir, read_table
 
 SEED = 17
-# Log weights count as if each text had so many n-grams, so that long texts are not preferred
-NGRAMS = 100
-# Natural logarithm, per n-gram, down to which a document resembles the target
-LEAST_RATIO = -0.35
+# Log weights count as if each text had so many n-grams, so that its length does not matter
+NGRAMS = 1000
+# More buckets than for whole texts, as single n-grams must stand out from others in their bucket
+BUCKET_BITS = 18
+# N-grams count if their log ratio is at most this; the prior keeps rare ones, of which little is known, above it
+FOREIGN = -0.5
+PRIOR = 10.0
 BINS = 1000
 
 
 def mean_log_ratio(models: NgramModels) -> Column:
-    """A function of a text column and of whether the text is trusted: log-likelihood ratio per n-gram."""
+    """A function of a text column and of whether the text is trusted: log-likelihood ratio of foreign n-grams, per n-gram of the text."""
 
     @F.arrow_udf("double")
     def ratio(texts: pa.Array, trusted: pa.Array) -> pa.Array:
         out = [np.zeros(0)]
         for piece in pieces([pa.RecordBatch.from_arrays([texts, trusted], names=["text", "trusted"])], "text"):
-            total, size = models.log_ratios(as_array(piece["text"]), piece["trusted"].to_numpy(zero_copy_only=False).astype(float))
+            trusted_ones = piece["trusted"].to_numpy(zero_copy_only=False).astype(float)
+            total, size = models.log_ratios(as_array(piece["text"]), trusted_ones, PRIOR, FOREIGN)
             out.append(total / np.maximum(size, 1))
         return pa.array(np.concatenate(out))
 
@@ -76,6 +81,25 @@ def kth_largest(values: DataFrame, column: str, k: int) -> float:
     return low
 
 
+def least_ratio(scored: DataFrame, others: DataFrame) -> float:
+    """The log ratio from which on documents count as target, with the fewest errors among labelled documents.
+
+    ``scored`` has ``id``, ``trusted`` and ``log_ratio``; ``others`` has the ids of labelled documents outside the
+    target. Only counts of rounded ratios reach the driver.
+    """
+    others = others.toDF("other_id")
+    labelled = scored.join(F.broadcast(others), F.col("id") == F.col("other_id"), "left").where(F.col("trusted") | F.col("other_id").isNotNull())
+    counts = (labelled.groupBy(F.round("log_ratio", 4).alias("ratio")).agg(F.count_if("trusted").alias("target"), F.count_if(~F.col("trusted")).alias("other"))
+              .toPandas().sort_values("ratio"))
+    if counts.empty:
+        return -math.inf
+    ratios, target, other = (counts[name].to_numpy() for name in ("ratio", "target", "other"))
+    # Errors if all from this ratio on are kept; the last place keeps none
+    errors = np.append(0, np.cumsum(target)) + np.append(np.cumsum(other[::-1])[::-1], 0)
+    best = int(np.argmin(errors[:-1]))
+    return float(ratios[max(best - 1, 0)] + ratios[best]) / 2
+
+
 def resample(documents: DataFrame, labels: DataFrame, document_id: str = "doc_id", text: str = "text", size: int | None = None,
              seed: int = SEED) -> DataFrame:
     """Each ``document`` as a struct of its columns, with its ``log_ratio`` per n-gram, its ``key`` and whether it is ``kept``.
@@ -84,15 +108,18 @@ def resample(documents: DataFrame, labels: DataFrame, document_id: str = "doc_id
     documents to draw.
     """
     spark = documents.sparkSession
-    target = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    target = F.coalesce((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), F.lit(False))
     marked = mark_trusted(documents, trusted_sample(labels, target, document_id), document_id, text)
-    scored = marked.select("document", "id", mean_log_ratio(fit(marked))("text", "trusted").alias("log_ratio"))
-    scored = scored.select("document", "log_ratio", gumbel_key(F.col("log_ratio"), F.col("id"), seed).alias("key"))
+    ratio = mean_log_ratio(fit(marked, BUCKET_BITS))("text", "trusted").alias("log_ratio")
+    scored = marked.select("document", "id", "trusted", ratio).withColumn("key", gumbel_key(F.col("log_ratio"), F.col("id"), seed))
     folder = fresh_dir(spark, "sampling-keys")
-    scored.select("log_ratio", "key").write.parquet(folder)
+    scored.drop("document").write.parquet(folder)
     keys = spark.read.parquet(folder)
-    least = kth_largest(keys, "key", keys.where(F.col("log_ratio") >= LEAST_RATIO).count() if size is None else size)
-    return scored.withColumn("kept", F.col("key") >= least)
+    if size is None:
+        others = trusted_sample(labels, (F.col("quality") == 0) | (F.col("toxic") == 1), document_id)
+        size = keys.where(F.col("log_ratio") >= least_ratio(keys, others)).count()
+    least = kth_largest(keys, "key", size)
+    return scored.select("document", "log_ratio", "key").withColumn("kept", F.col("key") >= least)
 
 
 def keep_sampled(documents: DataFrame, labels: DataFrame, document_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -58,6 +58,19 @@ def test_keeps_prose_and_drops_junk(corpus, keep):
     assert len(ids - clean) <= 3
 
 
+def test_drops_long_texts_with_a_few_insults(spark, documents_of):
+    chance = random.Random(6)
+    # Made-up insults, 2% of the words of every fifth text; half of the texts have labels
+    texts = [" ".join(chance.choice(["idiot", "scum", "moron"]) if i % 5 == 0 and chance.random() < 0.02 else w for w in prose(chance, 500).split())
+             for i in range(600)]
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(0, 600, 2)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in keep_sampled(documents_of(texts), labels).collect()}
+    held_out = set(range(1, 600, 2))
+    clean = {i for i in held_out if i % 5}
+    assert len(kept & clean) >= 0.97 * len(clean)
+    assert len(kept & held_out - clean) <= 0.05 * len(held_out - clean)
+
+
 def test_sample_of_a_given_size_is_repeatable(corpus):
     documents, labels = corpus
     draw = lambda: {r.document.doc_id for r in resample(documents, labels, size=100).where("kept").collect()}
