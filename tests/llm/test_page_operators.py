@@ -33,6 +33,29 @@ def test_finds_every_notice_anywhere(spark, documents_of):
     assert all(r.licenses == [] for r in find_licenses(documents_of(clean)).collect())
 
 
+def test_tells_licenses_apart_in_full_notices(spark, documents_of):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by\n"
+           "# the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n"
+           "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n"
+           "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+           "documentation and/or other materials provided with the distribution.\n{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS")
+    names = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+             "from this software without specific prior written permission.\n")
+    isc = ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+           "copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED \"AS IS\"")
+    expected = [
+        (gnu.format("General", 3), ["GPL-3.0"]), (gnu.format("General", 2), ["GPL-2.0"]), (gnu.format("Lesser General", "2.1"), ["LGPL-2.1"]),
+        (gnu.format("Lesser General", 3), ["LGPL-3.0"]), (gnu.format("Affero General", 3), ["AGPL-3.0"]),
+        (bsd.format(""), ["BSD-2-Clause"]), (bsd.format(names), ["BSD-3-Clause"]), (isc, ["ISC"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */", ["GPL-2.0", "MIT"]),
+        ("// SPDX-License-Identifier: Zlib.\nint x;", ["Zlib"]), ("SPDX-License-Identifier: NONE", []),
+    ]
+    found = {r.doc_id: r.licenses for r in find_licenses(documents_of([text for text, _ in expected])).collect()}
+    assert [found[i] for i in range(len(expected))] == [licenses for _, licenses in expected]
+
+
 def test_url_verdicts(spark):
     expected = {
         "https://shop.example.net/x": ("shop.example.net", "/x", "net/", "block"),
