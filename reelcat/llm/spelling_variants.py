@@ -4,9 +4,9 @@ The letters of a word, without their order, are a vector, and two words that dif
 by one inserted, deleted or replaced character differ by one or two letters in it.
 Letters are dealt to a few parts. Such words agree in all parts but one or two, so
 each word gets a signature for every choice of these: the letters of all other
-parts, and how many the chosen ones hold. Words that share a signature are joined
-and then compared letter by letter. A pair meets in one signature, unless both have
-the same letters in another order.
+parts, and how many the chosen ones hold. One changed character also leaves the
+first or the last half of a word as it is, so each signature comes with either.
+Words that share one are joined and then compared character by character.
 
 Null and empty texts hold no words, repeated documents count each time, and of
 equally common spellings the first in code-point order counts. Only the text column
@@ -15,7 +15,7 @@ is read, so others may have any name.
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcat.session import shared_dir
@@ -24,7 +24,7 @@ WORD = "[A-Za-zÀ-ÿ]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # The letters of European languages, most common ones first, are dealt out in turn; a last part has all other characters
 COMMON = "entiahrosulcdgbmpfvwkyzxqj"
-PARTS = [COMMON[i::7] for i in range(7)]
+PARTS = [COMMON[i::3] for i in range(3)]
 
 
 def word_counts(documents: DataFrame, text: str = "text", shortest: int = 5, least: int = 3) -> DataFrame:
@@ -42,29 +42,28 @@ def near_words(words: DataFrame) -> DataFrame:
     letters = F.array_join(F.array_sort(F.split("word", "")), "")
     others = "".join(PARTS)
     parts = [F.regexp_replace("letters", f"[^{part}]" if part else f"[{others}]", "") for part in [*PARTS, ""]]
-    split = words.select("word", "n", letters.alias("letters")).select("word", "n", "letters", *(p.alias(f"p{i}") for i, p in enumerate(parts)))
     columns = [f"p{i}" for i in range(len(parts))]
+    split = words.withColumn("letters", letters).select("word", "n", *(part.alias(name) for name, part in zip(columns, parts, strict=True)))
 
-    def signed(more: int, fewer: int) -> list:
-        """The signatures of a word, as if the first chosen part had ``more`` letters and the second ``fewer``."""
+    def signatures(change: int) -> Column:
+        """All signatures; with a ``change`` of 1, those of a word with a letter more in one part or moved to it from another."""
         found = []
-        for first, second in combinations(columns, 2):
-            rest = [c for c in columns if c not in (first, second)]
-            found.append(F.xxhash64(F.lit(f"{first} {second}"), *rest, F.length(first) + more, F.length(second) - fewer))
-        for only in columns:
-            found.append(F.xxhash64(F.lit(only), *(c for c in columns if c != only), F.length(only) + more))
-        return found
-
-    # A letter of one part replaced by one of another, or inserted; then a letter replaced by one of the same part
-    same = [F.xxhash64(F.lit(f"{only} same"), *(c for c in columns if c != only), F.length(only)) for only in columns]
-    longer = split.select("word", "n", "letters", F.explode(F.array(*signed(0, 0), *same)).alias("signature"))
-    shorter = split.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("letters").alias("near_letters"),
-                           F.explode(F.array(*signed(1, 1), *same)).alias("signature"))
-    # Words of the same letters are no pair; those replaced within a part meet from both sides
-    pairs = longer.join(shorter, "signature").where(
-        (F.col("letters") != F.col("near_letters")) & (F.levenshtein("word", "near", 1) == 1)).select("word", "n", "near", "near_n")
+        for side in ("left", "right"):
+            half = F.call_function(side, "word", F.expr("cast(length(word) div 2 as int)"))
+            half_of_shorter = half if change else F.call_function(side, "word", F.expr("cast((length(word) - 1) div 2 as int)"))
+            for first, second in combinations(columns, 2):
+                rest = [c for c in columns if c not in (first, second)]
+                found.append(F.xxhash64(F.lit(f"{side} {first} {second}"), half, *rest, F.length(first) + change, F.length(second) - change))
+            for only in columns:
+                rest = [c for c in columns if c != only]
+                found.append(F.xxhash64(F.lit(f"{side} {only} more"), half_of_shorter, *rest, F.length(only) + change))
+                found.append(F.xxhash64(F.lit(f"{side} {only}"), half, *rest, F.length(only)))
+        return F.explode(F.array(*found)).alias("signature")
+
+    near = split.select(signatures(1), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    pairs = split.select(signatures(0), "word", "n").join(near, "signature").where(F.levenshtein("word", "near", 1) == 1).drop("signature")
     turned = pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return pairs.union(turned).distinct().select("word", "near", "near_n")
+    return pairs.unionByName(turned).distinct().select("word", "near", "near_n")
 
 
 def spelling_variants(documents: DataFrame, text: str = "text", shortest: int = 5, least: int = 3) -> DataFrame:
