@@ -13,8 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from reelcat.llm.arrow_text import mix, word_hashes
+
 WORD_BITS = 21
 LONGEST = 3
+SHIFTS = [WORD_BITS * (LONGEST - 1 - depth) for depth in range(LONGEST)]
 FANOUT = 256
 BURST = 1 << 15
 # A trie that knows more words forgets them; their ids must fit in WORD_BITS
@@ -39,7 +42,7 @@ class _Node:
 
     def _dealt(self, phrases: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each child that gets phrases, and their positions."""
-        child = (phrases >> (WORD_BITS * (LONGEST - 1 - self.depth)) & (FANOUT - 1)).astype(np.uint8)
+        child = (phrases >> SHIFTS[self.depth] & (FANOUT - 1)).astype(np.uint8)
         order, ends = np.argsort(child, kind="stable"), np.cumsum(np.bincount(child, minlength=FANOUT))
         for number in np.unique(child).tolist():
             yield number, order[ends[number - 1] if number else 0 : ends[number]]
@@ -75,11 +78,11 @@ class PhraseTrie:
     def add(self, codes: np.ndarray, words: list[str | None], texts: np.ndarray) -> None:
         """Count the phrases in a row of words, ``words[codes]``; none runs across a null word or from one text into another."""
         ids = np.array([0 if word is None else self.ids.setdefault(word, len(self.ids) + 1) for word in words], np.int64)[codes]
-        phrases = ids << (WORD_BITS * (LONGEST - 1))
+        phrases = ids << SHIFTS[0]
         longer, counted = ids > 0, [phrases[ids > 0]]
         for step in range(1, min(LONGEST, len(ids))):
             longer = longer[:-1] & (ids[step:] > 0) & (texts[step:] == texts[:-step])
-            phrases = phrases[:-1] | ids[step:] << (WORD_BITS * (LONGEST - 1 - step))
+            phrases = phrases[:-1] | ids[step:] << SHIFTS[step]
             counted.append(phrases[longer])
         self.root.add(np.concatenate(counted))
 
@@ -102,7 +105,10 @@ class PhraseTrie:
         self.ids.clear()
 
     def _run(self, children) -> pa.Table:
-        """A run of the phrases below some children of the root, in the order of their words, with their ``size`` and count ``n``."""
+        """A run of the phrases below some children of the root, in the order of their texts, with their count ``n``.
+
+        ``prefix`` is a hash of the first two words of each, the same in every trie.
+        """
         found = [self.root.children[number].items_below() for number in children]
         for number in children:
             self.root.children[number] = _Container()
@@ -111,11 +117,11 @@ class PhraseTrie:
         order = pc.array_sort_indices(words)
         rank = np.zeros(len(words) + 1, np.int64)
         rank[order.to_numpy() + 1] = np.arange(1, len(words) + 1)
-        by_depth = [rank[phrases >> (WORD_BITS * (LONGEST - 1 - depth)) & ((1 << WORD_BITS) - 1)] for depth in range(LONGEST)]
-        ordered = np.lexsort(by_depth[::-1])
-        words, texts = words.take(order), []
-        for ranks in by_depth:
-            ranks = ranks[ordered]
-            texts.append(words.take(pa.array(ranks - 1, mask=ranks == 0)))
-        return pa.table({"phrase": pc.binary_join_element_wise(*texts, " ", null_handling="skip"),
-                         "size": pa.array(sum((ranks > 0).astype(np.int32) for ranks in by_depth)[ordered]), "n": counts[ordered]})
+        words, hashes = words.take(order), np.concatenate([np.zeros(1, np.uint64), word_hashes(words.take(order))])
+        by_depth = [rank[phrases >> shift & ((1 << WORD_BITS) - 1)] for shift in SHIFTS]
+        ordered = np.argsort(sum(ranks << shift for ranks, shift in zip(by_depth, SHIFTS, strict=True)))
+        by_depth = [ranks[ordered] for ranks in by_depth]
+        texts = pc.binary_join_element_wise(*(words.take(pa.array(ranks - 1, mask=ranks == 0)) for ranks in by_depth), " ", null_handling="skip")
+        run = pa.table({"phrase": texts, "n": counts[ordered], "prefix": mix(hashes[by_depth[0]] * np.uint64(3) + hashes[by_depth[1]])})
+        # A character below the space comes before the end of a word
+        return run.sort_by("phrase") if pc.any(pc.match_substring_regex(words, "[\x00-\x1f]")).as_py() else run

@@ -5,8 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from reelcat.llm import collocations as operator
 from reelcat.llm import phrase_trie
-from reelcat.llm.collocations import SCORE, collocations, phrase_runs
+from reelcat.llm.collocations import SCORE, collocations, phrase_counts
 
 
 def counts(rows):
@@ -67,7 +68,7 @@ def test_full_tries_lose_nothing(texts, monkeypatch):
     trie, runs, expected = phrase_trie.PhraseTrie(), [], Counter()
     chance = random.Random(2)
     for _ in range(60):
-        words = [None, *(f"w{chance.randrange(15)}" for _ in range(6))]
+        words = [None, *(f"w{chance.choice(['', chr(1)])}{chance.randrange(8)}" for _ in range(6))]
         codes = np.array(chance.choices(range(7), k=30))
         owners = np.repeat(np.arange(3), 10)
         trie.add(codes, words, owners)
@@ -80,13 +81,22 @@ def test_full_tries_lose_nothing(texts, monkeypatch):
     found = Counter()
     for run in runs:
         rows = run.to_pylist()
-        assert [r["phrase"].split() for r in rows] == sorted(r["phrase"].split() for r in rows)
+        assert [r["phrase"] for r in rows] == sorted(r["phrase"] for r in rows)
         for row in rows:
-            assert row["size"] == len(row["phrase"].split())
             found[row["phrase"]] += row["n"]
     assert len(runs) > 5 and found == expected
 
 
+def test_runs_are_merged_in_small_steps(spark, texts, monkeypatch):
+    """Tries and merges that hold a few phrases at once count as plain Python does."""
+    for name, value in {"FULL": 40, "CHUNK": 5}.items():
+        monkeypatch.setattr(operator, name, value)
+    rows = [(text, lang) for text, lang in texts if lang in ("en", "it")][:80]
+    found = operator.phrase_counts(table(spark, rows).repartition(3)).where("phrase != ''").collect()
+    assert {(r.lang, r.phrase): r.n for r in found} == {(lang, " ".join(words)): n for (lang, words), n in counts(rows).items()}
+    assert len(found) == len({(r.lang, r.phrase) for r in found})
+
+
 def test_exact_beyond_64_bits(spark):
     row = spark.sql("select 3000000000L a, 4000000000L l, 5000000000L r").selectExpr(SCORE).first()
     assert row[0] == 1_000_000 * 3_000_000_000**2 // (4_000_000_000 * 5_000_000_000)
@@ -94,4 +104,4 @@ def test_exact_beyond_64_bits(spark):
 
 def test_no_phrases(spark):
     assert collocations(table(spark, [(None, None), ("", "en")])).count() == 0
-    assert phrase_runs(table(spark, [("a", "en")]).limit(0)).count() == 0
+    assert phrase_counts(table(spark, [("a", "en")]).limit(0)).count() == 0
