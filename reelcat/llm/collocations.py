@@ -52,7 +52,7 @@ def phrase_counts(documents: DataFrame, least: int = 1, text: str = "text", lang
 
     def count(batches):
         tries: dict[str, PhraseTrie] = {}
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", 4 << 20):
             for lang in pc.unique(piece["lang"]).to_pylist():
                 tokens = split(as_array(piece.filter(pc.equal(piece["lang"], lang))["text"]), PHRASE_PARTS, lower=True)
                 words = [None if word[0] in BREAKS else word for word in tokens.words.to_pylist()]
@@ -70,13 +70,13 @@ def phrase_counts(documents: DataFrame, least: int = 1, text: str = "text", lang
             part = (run["prefix"].to_numpy() % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             phrases, counts = run["phrase"].take(pa.array(order)).to_pylist(), run["n"].to_numpy()[order]
-            ends = np.searchsorted(part[order], np.arange(parts + 1)).tolist()
+            ends, rows = np.searchsorted(part[order], np.arange(parts + 1)).tolist(), []
             for number, (start, stop) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
                 for at in range(start, stop, CHUNK):
                     joined = "\n".join(phrases[at : min(at + CHUNK, stop)]).encode()
-                    yield pa.RecordBatch.from_pylist(
-                        [{"part": number, "lang": lang, "first": phrases[at], "size": len(joined),
-                          "phrases": pa.compress(joined, codec="zstd", asbytes=True), "counts": packed(counts[at : min(at + CHUNK, stop)])}], CHUNKS)
+                    rows.append({"part": number, "lang": lang, "first": phrases[at], "size": len(joined),
+                                 "phrases": pa.compress(joined, codec="zstd", asbytes=True), "counts": packed(counts[at : min(at + CHUNK, stop)])})
+            yield pa.RecordBatch.from_pylist(rows, CHUNKS)
 
     def merge(batches):
         """Adds up the chunks of a part in the order of their first phrases; what comes before the next chunk is complete."""

@@ -11,23 +11,47 @@ the blocks would not meet, and the job fails instead of mixing words up.
 """
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelcat.llm.arrow_text import Tokens, as_array, pieces, split, word_hashes
+from reelcat.llm.arrow_text import Tokens, as_array, split, word_hashes
 
 BLOCK_BYTES = 8 << 20
 
 
+def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in blocks of at most ``BLOCK_BYTES`` bytes of text, or one row if that alone has more.
+
+    Blocks run across batches, since these end at other rows when other columns are read.
+    """
+    held, room = [], BLOCK_BYTES
+    for batch in batches:
+        ends, start = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64), 0
+        while start < len(ends):
+            before = ends[start - 1] if start else 0
+            stop = int(np.searchsorted(ends, before + room, "right"))
+            if stop <= start and held:
+                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                held, room = [], BLOCK_BYTES
+                continue
+            stop = max(stop, start + 1)
+            held.append(batch.slice(start, stop - start))
+            room -= ends[stop - 1] - before
+            start = stop
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def _blocks(batches, split_texts: Callable[[pa.Array], Tokens]):
     """Each block's rows, its id and its tokens."""
-    for number, piece in enumerate(pieces(batches, "text", BLOCK_BYTES)):
+    for number, piece in enumerate(_cut(batches)):
         tokens = split_texts(as_array(piece["text"]))
         digest = hashlib.blake2b(f"{TaskContext.get().partitionId()} {number} {len(piece)}".encode(), digest_size=8)
         for buffer in tokens.words.buffers()[1:]:

@@ -30,3 +30,17 @@ def test_equals_the_library(spark, documents_of, definition):
 
 def test_empty_table(spark, documents_of, definition):
     assert decode_documents(encode_documents(documents_of(["a"]).limit(0), definition), definition).count() == 0
+
+
+def test_batches_that_end_at_other_rows(spark, documents_of, definition):
+    """The documents are read twice, with other columns; small batches then end at different rows."""
+    whole, setting = Tokenizer.from_str(definition), "spark.sql.execution.arrow.maxBytesPerBatch"
+    texts = [None if i % 7 == 0 else f"word{i % 50} text {i} " * (i % 90) for i in range(3000)]
+    spark.conf.set(setting, 60_000)
+    try:
+        rows = encode_documents(documents_of(texts).coalesce(2), definition).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert np.frombuffer(row.ids, "<u4").tolist() == whole.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
