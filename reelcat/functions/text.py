@@ -37,3 +37,14 @@ def _normalize_titles(titles: pd.Series) -> pd.Series:
 def normalized_title(title: Column) -> Column:
     """Column form of :func:`normalize_title_text`."""
     return _normalize_titles(title)
+
+
+@F.pandas_udf(T.StringType())
+def _fold_texts(texts: pd.Series) -> pd.Series:
+    nfc = unicodedata.normalize
+    return texts.map(lambda text: nfc("NFC", nfc("NFC", text).casefold()), na_action="ignore")
+
+
+def folded_text(text: Column) -> Column:
+    """Text in NFC with full case folding, so that only real differences of letters remain."""
+    return _fold_texts(text)

@@ -81,35 +81,50 @@ def credited_people(credits: DataFrame) -> DataFrame:
     return members("cast", 0).unionByName(members("crew", 1))
 
 
-def people_dimension(credits: DataFrame) -> DataFrame:
-    """One row per person with current attributes and how widely they work.
-
-    Attributes come from the latest landing holding the person, cast before
-    crew, then the earliest list position.
-    """
-    people = credited_people(credits)
-    attrs = F.struct(
+def person_movies(credits: DataFrame) -> DataFrame:
+    """One row per credited person and movie: the member that describes the person best, first run day and roles."""
+    best = F.struct(
+        (-F.unix_micros("landed_at")).alias("newest"),
+        F.col("role_rank"),
+        F.col("idx"),
+        F.col("id").alias("movie"),
         F.col("p.name").alias("name"),
         F.col("p.original_name").alias("original_name"),
         F.col("p.gender").alias("gender"),
         F.col("p.known_for_department").alias("known_for_department"),
     )
-    pick = F.struct(
-        (-F.unix_micros("landed_at")).alias("newest"),
-        F.col("role_rank"),
-        F.col("idx"),
-        F.col("id"),
+    roles = [(F.col("role") == role).cast("long").alias(f"as_{role}") for role in ("cast", "crew")]
+    return combined_person_movies(
+        credited_people(credits).select(F.col("p.id").alias("person_id"), "id", best.alias("best"), F.col("run_date").alias("first_seen"), *roles)
     )
+
+
+def combined_person_movies(rows: DataFrame) -> DataFrame:
+    """Rows of :func:`person_movies` from several loads as one row per person and movie."""
+    return rows.groupBy("person_id", "id").agg(
+        F.min("best").alias("best"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("as_cast").alias("as_cast"),
+        F.max("as_crew").alias("as_crew"),
+    )
+
+
+def people_of(person_movies: DataFrame) -> DataFrame:
+    """One row per person with current attributes and how widely they work.
+
+    Attributes come from the latest landing holding the person, cast before
+    crew, then the earliest list position.
+    """
     return (
-        people.groupBy(F.col("p.id").alias("person_id"))
+        person_movies.groupBy("person_id")
         .agg(
-            F.min_by(attrs, pick).alias("a"),
-            F.min("run_date").alias("first_seen"),
-            F.count_distinct("id").alias("movies"),
-            F.count_distinct(F.when(F.col("role") == "cast", F.col("id"))).alias("as_cast"),
-            F.count_distinct(F.when(F.col("role") == "crew", F.col("id"))).alias("as_crew"),
+            F.min("best").alias("a"),
+            F.min("first_seen").alias("first_seen"),
+            F.count("*").alias("movies"),
+            F.sum("as_cast").alias("as_cast"),
+            F.sum("as_crew").alias("as_crew"),
         )
-        .select("person_id", "a.*", "first_seen", "movies", "as_cast", "as_crew")
+        .select("person_id", "a.name", "a.original_name", "a.gender", "a.known_for_department", "first_seen", "movies", "as_cast", "as_crew")
     )
 
 

@@ -194,6 +194,38 @@ def integrity_findings(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return dup_keys.unionByName(dup_edges).unionByName(dangling)
 
 
+def node_survivors(nodes: DataFrame) -> DataFrame:
+    """Each node with its ``label`` and the ``survivor`` of all nodes with its label and key: the smallest node id."""
+    smallest = nodes.groupBy("label", "key").agg(F.min("node_id").alias("survivor"))
+    return nodes.select("node_id", "label", "key").join(smallest, ["label", "key"]).select("node_id", "label", "survivor")
+
+
+def surviving_nodes(nodes: DataFrame, survivors: DataFrame) -> DataFrame:
+    """The nodes that are their own survivors, as loaded."""
+    return nodes.join(survivors.where("node_id = survivor"), "node_id", "left_semi")
+
+
+def moved_edges(edges: DataFrame, survivors: DataFrame) -> DataFrame:
+    """Edges between the survivors of their nodes; ``dangling`` ones do not lead from an actor to a movie and keep their ends."""
+    ends = {
+        end: survivors.where(F.col("label") == label).select(F.col("node_id").alias(end), F.col("survivor").alias(f"new_{end}"))
+        for end, label in (("src_node", ACTOR), ("dst_node", MOVIE))
+    }
+    found = edges.join(ends["src_node"], "src_node", "left").join(ends["dst_node"], "dst_node", "left")
+    dangling = F.col("new_src_node").isNull() | F.col("new_dst_node").isNull()
+    moved = [F.when(dangling, F.col(end)).otherwise(F.col(f"new_{end}")).alias(end) for end in ends]
+    return found.select("edge_id", *moved, "relationship", "loaded_at", dangling.alias("dangling"))
+
+
+def distinct_edges(edges: DataFrame) -> DataFrame:
+    """The edge with the smallest id among those with the same ends and relationship."""
+    first = F.min_by(F.struct("edge_id", "loaded_at"), "edge_id").alias("first")
+    return (
+        edges.groupBy("src_node", "dst_node", "relationship").agg(first)
+        .select("first.edge_id", "src_node", "dst_node", "relationship", "first.loaded_at")
+    )
+
+
 def actor_degree(edges: DataFrame) -> DataFrame:
     """Number of distinct movie titles per actor vertex."""
     return edges.groupBy(F.col("src").alias("actor")).agg(
@@ -289,3 +321,12 @@ SELECT 'dangling_edge', e.edge_id::VARCHAR, 1 FROM graph_edges e
 WHERE e.src_node NOT IN (SELECT node_id FROM graph_nodes WHERE label = 'Actor')
    OR e.dst_node NOT IN (SELECT node_id FROM graph_nodes WHERE label = 'Movie')
 """
+
+
+GRAPH_REPAIR_SQL = """
+WITH n AS (SELECT node_id, label, min(node_id) OVER (PARTITION BY label, key) AS survivor FROM graph_nodes)
+SELECT e.edge_id, a.survivor AS src_node, m.survivor AS dst_node, e.relationship, e.loaded_at
+FROM graph_edges e JOIN n a ON a.node_id = e.src_node AND a.label = 'Actor'
+JOIN n m ON m.node_id = e.dst_node AND m.label = 'Movie'
+QUALIFY row_number() OVER (PARTITION BY a.survivor, m.survivor, e.relationship ORDER BY e.edge_id) = 1
+"""

@@ -204,20 +204,26 @@ def approx_popularity_quantiles(history: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
-def movie_scd2_history(listed: DataFrame) -> DataFrame:
-    """Type-2 versions of each movie's listed (title, vote_average) over its run days."""
-    last = F.max(
-        F.struct(
-            "feed",
-            "request_page",
-            "position",
-            F.col("m.title").alias("title"),
-            F.col("m.vote_average").alias("vote_average"),
-        )
-    )
-    daily = listed.groupBy(F.col("m.id").alias("id"), "run_date").agg(last.alias("d")).select(
-        "id", "run_date", "d.title", "d.vote_average"
+def daily_titles(listed: DataFrame) -> DataFrame:
+    """One row per movie and run day with its ``last`` listing of that day."""
+    last = F.struct(
+        "feed",
+        "request_page",
+        "position",
+        F.col("m.title").alias("title"),
+        F.col("m.vote_average").alias("vote_average"),
     )
+    return combined_daily_titles(listed.select(F.col("m.id").alias("id"), "run_date", last.alias("last")))
+
+
+def combined_daily_titles(rows: DataFrame) -> DataFrame:
+    """Rows of :func:`daily_titles` from several loads as one row per movie and day."""
+    return rows.groupBy("id", "run_date").agg(F.max("last").alias("last"))
+
+
+def title_versions(days: DataFrame) -> DataFrame:
+    """Type-2 versions of each movie's listed (title, vote_average) over its run days."""
+    daily = days.select("id", "run_date", "last.title", "last.vote_average")
     series = Window.partitionBy("id").orderBy("run_date")
     with_prev = daily.select(
         "*",

@@ -22,13 +22,14 @@ from reelcat.operators import (
     listings,
     pairs,
     quality,
+    search,
     similarity,
     store_ops,
     trending,
 )
-from reelcat.plans import daily
+from reelcat.plans import daily, dimensions
 from reelcat.session import fresh_dir, read_table, table_path, unique_name, use_utc
-from reelcat.sources import csv_handover, landing, snapshot, tables, warehouse
+from reelcat.sources import csv_handover, landing, responses, snapshot, tables, warehouse
 from reelcat.sources.layout import cluster_for_write
 from reelcat.sources.parquet import write_snappy_parquet
 from reelcat.sources.store import append_to_store, scan_store
@@ -120,6 +121,22 @@ def graph_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.integrity_findings(_nodes(spark, tables_dir), _edges(spark, tables_dir))
 
 
+def graph_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the loaded graph: one node per key, no repeated or dangling edges; returns the edges.
+
+    Repaired nodes and edges are written, and dangling edges apart from them for review.
+    """
+    out = fresh_dir(spark, "graph-repair")
+    nodes, edges = _nodes(spark, tables_dir), _edges(spark, tables_dir)
+    survivors = graph.node_survivors(nodes)
+    graph.surviving_nodes(nodes, survivors).write.parquet(f"{out}/nodes")
+    graph.moved_edges(edges, survivors).write.parquet(f"{out}/moved")
+    moved = spark.read.parquet(f"{out}/moved")
+    moved.where("dangling").select(*schemas.GRAPH_EDGES.fieldNames()).write.parquet(f"{out}/dangling")
+    graph.distinct_edges(moved.where("not dangling")).write.parquet(f"{out}/edges")
+    return spark.read.parquet(f"{out}/edges")
+
+
 def actor_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct movie titles per actor in the graph built from the store."""
     return graph.actor_degree(_built_edges(spark, tables_dir))
@@ -146,8 +163,7 @@ def credits_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def people_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per credited person with current attributes and reach, merged into the people table."""
     fields = ("id", "name", "original_name", "gender", "known_for_department")
-    people = credits.people_dimension(_credits(spark, tables_dir, *fields))
-    return tables.upsert(spark, fresh_dir(spark, "people"), people, ["person_id"])
+    return dimensions.merge_people(spark, fresh_dir(spark, "people"), _credits(spark, tables_dir, *fields))
 
 
 def movie_people_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,6 +207,12 @@ def store_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deduped
 
 
+def movie_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A word index over the titles and overviews of stored movies, laid out by term."""
+    movies = store_ops.store_dedup(_store(spark, tables_dir)).select("id", "title", "overview")
+    return search.write_search_index(spark, movies, fresh_dir(spark, "search-index")).select("term", "id", "in_title", "in_overview", "movies")
+
+
 def store_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ingest day: rows, newly stored ids and the running id total."""
     return store_ops.store_growth(_store(spark, tables_dir))
@@ -270,6 +292,22 @@ def ingest_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_store(spark, f"{out}/store")
 
 
+def ingest_raw_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catch up every run from response bodies as text; returns the appended rows read back.
+
+    Responses that no ingest can use are written with their text to a quarantine folder.
+    """
+    landed = read_table(use_utc(spark), tables_dir, "raw_responses", schemas.RAW_RESPONSE)
+    out = fresh_dir(spark, "ingest-responses")
+    responses.unusable_responses(landed).write.parquet(f"{out}/quarantine")
+    stored_fields = landing.narrow(schemas.CREDITS, ("cast", "crew"), ("original_name", "known_for_department", "job"))
+    rows = ingest.ingest_backfill(
+        responses.response_pages(landed), responses.response_credits(landed, stored_fields), _store(spark, tables_dir)
+    )
+    append_to_store(rows, f"{out}/store")
+    return scan_store(spark, f"{out}/store")
+
+
 def _backfill_rows(spark: SparkSession, tables_dir: str, keep_feed: bool = False) -> DataFrame:
     return ingest.ingest_backfill(
         _pages(spark, tables_dir),
@@ -426,13 +464,8 @@ def approx_popularity_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def movie_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type-2 history of each movie's listed title and vote average, merged into the history table.
-
-    Versions are merged by (id, valid_from); a merged version that gained a
-    successor replaces its open row, which closes it.
-    """
-    versions = trending.movie_scd2_history(_listed(spark, tables_dir))
-    return tables.upsert(spark, fresh_dir(spark, "movie-history"), versions, ["id", "valid_from"])
+    """Type-2 history of each movie's listed title and vote average, merged into the history table."""
+    return dimensions.merge_title_history(spark, fresh_dir(spark, "movie-history"), _listed(spark, tables_dir))
 
 
 def movie_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,6 +102,19 @@ CREDITS = T.StructType(
     ]
 )
 
+# One response body as text, with the request that it answers.
+RAW_RESPONSE = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("endpoint", T.StringType()),
+        T.StructField("feed", T.StringType()),
+        T.StructField("run_date", T.DateType()),
+        T.StructField("request_page", T.IntegerType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 # The movie store and the warehouse table, without the partition column.
 MOVIE = T.StructType(
     [

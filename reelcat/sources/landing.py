@@ -19,7 +19,7 @@ def _json_reader(spark: SparkSession, schema: T.StructType):
     )
 
 
-def _narrow(schema: T.StructType, lists: tuple[str, ...], fields: tuple[str, ...] | None) -> T.StructType:
+def narrow(schema: T.StructType, lists: tuple[str, ...], fields: tuple[str, ...] | None) -> T.StructType:
     """The schema, with only the named fields in the elements of its ``lists`` if given."""
     if fields is None:
         return schema
@@ -37,7 +37,7 @@ def read_feed_pages(
     spark: SparkSession, path: str, fmt: str = "parquet", movie_fields: tuple[str, ...] | None = None
 ) -> DataFrame:
     """Landed trending pages; with ``movie_fields`` only these fields of the movies are read."""
-    schema = _narrow(schemas.PAGE, ("results",), movie_fields)
+    schema = narrow(schemas.PAGE, ("results",), movie_fields)
     if fmt == "json":
         return _json_reader(spark, schema).json(path)
     return spark.read.schema(schema).parquet(path)
@@ -47,7 +47,7 @@ def read_credits(
     spark: SparkSession, path: str, fmt: str = "parquet", member_fields: tuple[str, ...] | None = None
 ) -> DataFrame:
     """Landed credits responses; with ``member_fields`` only these fields of cast and crew members are read."""
-    schema = _narrow(schemas.CREDITS, ("cast", "crew"), member_fields)
+    schema = narrow(schemas.CREDITS, ("cast", "crew"), member_fields)
     if fmt == "json":
         schema = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
         return _json_reader(spark, schema).json(path)

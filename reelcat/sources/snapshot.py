@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from reelcat import schemas
 from reelcat.functions.dates import decode_ejson_date, encode_ejson_date
+from reelcat.functions.json_values import is_complete_object
 from reelcat.functions.nested import empty_to_null
 
 DATE_COLUMNS = ("created_at", "release_date")
@@ -60,11 +61,7 @@ def parse_snapshot_text(lines: DataFrame, text: str = "line") -> DataFrame:
     than expected does not make it bad; the field becomes null.
     """
     doc = F.from_json(F.col(text), SNAPSHOT_DOCUMENT, _PARSE_OPTIONS)
-    # Only a single complete value is valid both as the one element of a list and as the value of a key
-    in_list = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.json_object_keys(F.concat(F.lit('{"line":'), text, F.lit("}")))
-    complete = F.ltrim(text).startswith("{") & (in_list == 1) & (F.size(in_object) == 1)
-    return lines.withColumn("doc", doc).withColumn("bad_line", ~F.coalesce(complete, F.lit(False)))
+    return lines.withColumn("doc", doc).withColumn("bad_line", ~is_complete_object(F.col(text)))
 
 
 def decode_documents(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

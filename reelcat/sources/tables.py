@@ -8,6 +8,8 @@ running the same merge twice yields the same rows. The newest version number is
 read from partition metadata, not from the data.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,3 +57,13 @@ def upsert(spark: SparkSession, table_dir: str, updates: DataFrame, key: list[st
         merged = kept.unionByName(updates.select(*current.columns))
     write_version(merged, table_dir, latest + 1)
     return spark.read.schema(merged.schema).parquet(f"{table_dir}/version={latest + 1}")
+
+
+def merge(spark: SparkSession, table_dir: str, news: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add rows to a table and let ``combine`` bring rows with the same key together; returns the new version."""
+    latest = latest_version(spark, table_dir)
+    if latest:
+        old = spark.read.parquet(f"{table_dir}/version={latest}")
+        news = combine(old.unionByName(news))
+    write_version(news, table_dir, latest + 1)
+    return spark.read.schema(news.schema).parquet(f"{table_dir}/version={latest + 1}")

@@ -22,6 +22,7 @@ from reelcat import schemas
 from reelcat.operators.ingest import ingest_backfill
 from reelcat.session import read_parquet_if_exists
 from reelcat.sources.layout import cluster_for_write
+from reelcat.sources.responses import response_credits, response_pages
 from reelcat.sources.store import scan_store
 from reelcat.streaming.common import file_stream
 
@@ -87,8 +88,7 @@ class IngestStream:
 
     def run_available_now(self) -> None:
         """Drain everything that has landed, then append the new movies."""
-        credits, pages = self.start({"availableNow": True})
-        for q in (credits, pages):
+        for q in self.start({"availableNow": True}):
             q.awaitTermination()
             if q.exception() is not None:
                 raise q.exception()
@@ -99,3 +99,22 @@ class IngestStream:
         known = scan_store(self.spark, *self.store_paths).select("id").unionByName(self.appended().select("id"))
         rows = ingest_backfill(self._staged("pages", schemas.PAGE), self._staged("credits", schemas.CREDITS), known)
         rows.write.parquet(f"{self.sink}/emit_id=close-{uuid.uuid4().hex[:12]}")
+
+
+class ResponseIngestStream(IngestStream):
+    """The same ingest over one landing of response bodies as text, which both paths name."""
+
+    def _stage_both(self, batch: DataFrame, batch_id: int) -> None:
+        self._stage("pages", response_pages(batch), batch_id)
+        self._stage("credits", response_credits(batch), batch_id)
+
+    def start(self, trigger: dict):
+        """Start the staging stream; returns its query in a tuple."""
+        query = (
+            file_stream(self.spark, self.pages_path, schemas.RAW_RESPONSE, self.max_files)
+            .writeStream.foreachBatch(self._stage_both)
+            .option("checkpointLocation", f"{self.work}/_checkpoints/responses")
+            .trigger(**trigger)
+            .start()
+        )
+        return (query,)
