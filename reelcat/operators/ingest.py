@@ -315,7 +315,7 @@ def _json_values_sql(source: str, fields: str, kind: str) -> str:
     """``name: value`` pairs of a DuckDB struct, each null unless the JSON value has one of the types of ``kind``."""
     types = {"VARCHAR": "('VARCHAR')", "BOOLEAN": "('BOOLEAN')", "BIGINT": "('BIGINT', 'UBIGINT')", "DOUBLE": "('BIGINT', 'UBIGINT', 'DOUBLE')"}
     return ", ".join(
-        f"'{name}': CASE WHEN json_type({source}, '$.{name}') IN {types[kind]} THEN try_cast({source}->>'$.{name}' AS {kind}) END"
+        f"'{name}': CASE WHEN json_type({source}, '$.{name}') IN {types[kind]} THEN try_cast(json_extract_string({source}, '$.{name}') AS {kind}) END"
         for name in fields.split()
     )
 
@@ -326,7 +326,7 @@ _RAW_MOVIE_SQL = ", ".join(
         _json_values_sql("x", "backdrop_path media_type original_language original_title overview poster_path release_date title", "VARCHAR"),
         _json_values_sql("x", "id vote_count", "BIGINT"),
         _json_values_sql("x", "popularity vote_average", "DOUBLE"),
-        "'genre_ids': CASE WHEN json_type(x, '$.genre_ids') = 'ARRAY' THEN CAST(x->'$.genre_ids' AS BIGINT[]) END",
+        "'genre_ids': CASE WHEN json_type(x, '$.genre_ids') = 'ARRAY' THEN CAST(json_extract(x, '$.genre_ids') AS BIGINT[]) END",
     ]
 )
 
@@ -337,14 +337,14 @@ feed_pages AS (
   SELECT feed, run_date, request_page, landed_at, CASE WHEN j IS NULL THEN body END AS _corrupt_record,
          CASE WHEN json_type(j, '$.success') = 'BOOLEAN' THEN (j->>'$.success')::BOOLEAN END AS success,
          CASE WHEN json_type(j, '$.results') = 'ARRAY'
-              THEN list_transform(j->'$.results[*]', lambda x: {{{_RAW_MOVIE_SQL}}}) END AS results
+              THEN list_transform(CAST(json_extract(j, '$.results') AS JSON[]), lambda x: {{{_RAW_MOVIE_SQL}}}) END AS results
   FROM body WHERE endpoint = 'trending' AND request_page IS NOT NULL),
 movie_credits AS (
   SELECT feed, run_date, landed_at, CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN (j->>'$.id')::BIGINT END AS id,
          CASE WHEN json_type(j, '$.success') = 'BOOLEAN' THEN (j->>'$.success')::BOOLEAN END AS success,
-         CASE WHEN json_type(j, '$.cast') = 'ARRAY' THEN list_transform(j->'$.cast[*]', lambda x:
+         CASE WHEN json_type(j, '$.cast') = 'ARRAY' THEN list_transform(CAST(json_extract(j, '$.cast') AS JSON[]), lambda x:
               {{{_json_values_sql("x", "known_for_department original_name", "VARCHAR")}}}) END AS "cast",
-         CASE WHEN json_type(j, '$.crew') = 'ARRAY' THEN list_transform(j->'$.crew[*]', lambda x:
+         CASE WHEN json_type(j, '$.crew') = 'ARRAY' THEN list_transform(CAST(json_extract(j, '$.crew') AS JSON[]), lambda x:
               {{{_json_values_sql("x", "job original_name", "VARCHAR")}}}) END AS crew
   FROM body WHERE endpoint = 'credits' AND j IS NOT NULL),
 {INGEST_BACKFILL_SQL.removeprefix("WITH ")}
