@@ -224,6 +224,8 @@ def similar_documents(documents: DataFrame, document_id: str = "doc_id", text: s
             .join(spark.read.parquet(f"{folder}/buckets"), ["band", "bucket"]))
 
     wanted = used.select("digest").distinct().join(classes.select("digest", "id"), "digest").select(F.col("id").alias("wanted_id")).distinct()
+    wanted.write.parquet(f"{folder}/wanted")  # as a table its size is known, so texts are only shuffled if it is large
+    wanted = spark.read.parquet(f"{folder}/wanted")
     texts = documents.select(F.col(document_id).alias("id"), F.col(text).alias("text")).join(wanted, F.col("id").eqNullSafe(F.col("wanted_id")), "left_semi")
     sets = _n_gram_sets(texts.select("text"), size).dropDuplicates(["digest"]).withColumnRenamed("n_grams", "sets")
 
@@ -256,12 +258,14 @@ def keep_one_of_each_group(documents: DataFrame, document_id: str = "doc_id", te
 
     Of each group the document with the smallest id stays. Documents without words stay.
     """
+    path = fresh_dir(documents.sparkSession, "document-groups")
     found = similar_documents(documents, document_id, text, **options).where("n_links > 0")
-    groups = found.select(F.col("digest").alias("own_digest"), "group").dropDuplicates(["own_digest"])
+    found.select(F.col("digest").alias("own_digest"), "group").dropDuplicates(["own_digest"]).write.parquet(path)
+    groups = documents.sparkSession.read.parquet(path)
     marked = documents.select(F.struct("*").alias("document"), digest_of(text).alias("own")).join(groups, F.col("own") == F.col("own_digest"), "left")
     first = F.col(f"document.{document_id}").eqNullSafe(F.col("group.id")) & (F.col("own") == F.col("group.digest"))
     kept = marked.where(F.col("group").isNull() | (first & (F.col("group.n_first") == 1)))
-    if found.where("group.n_first > 1").head(1):
+    if groups.where("group.n_first > 1").head(1):
         kept = kept.unionByName(marked.where(first & (F.col("group.n_first") > 1)).dropDuplicates(["own"]))
     return kept.select("document.*")
 

@@ -50,6 +50,9 @@ def encode_documents(documents: DataFrame, tokenizer: str, document_id: str = "d
                 yield pa.RecordBatch.from_pylist(
                     [{"block": row["block"], "codes": row["codes"], "sizes": packed(np.array([len(i) for i in ids])), "ids": packed(np.concatenate(ids))}],
                     pa.schema({"block": pa.int64(), "codes": pa.binary(), "sizes": pa.binary(), "ids": pa.binary()}))
+        # A worker lives on after the task; it should not keep the tokenizer
+        word_encoder.cache_clear()
+        pa.default_memory_pool().release_unused()
 
     parts = PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     encoded = packed_block_words(documents, text, SPLIT, parts).repartition("part").mapInArrow(encode, "block long, codes binary, sizes binary, ids binary")
