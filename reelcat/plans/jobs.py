@@ -22,6 +22,7 @@ from reelcat.operators import (
     listings,
     pairs,
     quality,
+    reconcile,
     search,
     similarity,
     store_ops,
@@ -515,6 +516,18 @@ def publish_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(table).select("line_id", *schemas.MOVIE_COLUMNS)
 
 
+def snapshot_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies that differ between landed snapshot lines and the store.
+
+    Unparseable lines are reported apart with their line_id.
+    """
+    out = fresh_dir(spark, "reconcile")
+    parsed = snapshot.parse_snapshot_text(read_table(use_utc(spark), tables_dir, "snapshot_lines"), "line")
+    parsed.where("bad_line").select("line_id", "object_key", "line_no", "line").write.parquet(f"{out}/unparseable")
+    snapshot.decode_documents(parsed.where("not bad_line")).write.parquet(f"{out}/documents")
+    return reconcile.snapshot_differences(spark.read.parquet(f"{out}/documents"), _store(spark, tables_dir))
+
+
 def store_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the store into a catalog table partitioned by ingest day and media type.
 
