@@ -82,6 +82,8 @@ def pieces(batches: Iterable[pa.RecordBatch], text: str, most: int = PIECE_BYTES
             stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # Workers live on after a task and would keep the freed memory
+    pa.default_memory_pool().release_unused()
 
 
 def split(texts: pa.Array, classes: np.ndarray, lower: bool = False, before_marks: bool = False) -> Tokens:
