@@ -52,6 +52,11 @@ def first_listing_per_id(listed: DataFrame) -> DataFrame:
     )
 
 
+def new_movies(pages: DataFrame, store: DataFrame) -> DataFrame:
+    """The first listing of each movie that the store lacks, as a day-ordered catch-up takes it."""
+    return first_listing_per_id(listings(pages)).join(store.select("id"), "id", "left_anti")
+
+
 def to_store_rows(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Listed movie + run + credits as store rows: typed dates and the ingest day.
 

@@ -38,8 +38,16 @@ from reelcat.streaming import credits_upsert, landing_counts
 from reelcat.streaming.ingest_stream import IngestStream
 
 
-def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.read_feed_pages(use_utc(spark), table_path(tables_dir, "feed_pages"))
+# The fields of listed movies that have rules
+_CHECKED_FIELDS = ("id", "title", "release_date", "vote_average", "vote_count", "media_type")
+# The fields of cast and crew members that the store keeps
+_STORED_FIELDS = ("original_name", "known_for_department", "job")
+
+
+def _pages(spark: SparkSession, tables_dir: str, *movie_fields: str) -> DataFrame:
+    """Landed pages, with only the named fields of the listed movies if any are named."""
+    path = table_path(tables_dir, "feed_pages")
+    return landing.read_feed_pages(use_utc(spark), path, movie_fields=movie_fields or None)
 
 
 def _credits(spark: SparkSession, tables_dir: str, *member_fields: str) -> DataFrame:
@@ -65,7 +73,8 @@ def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept trending listings, one row per movie on a counted page before the stop."""
-    return listings.feed_listings(_pages(spark, tables_dir))
+    fields = ("id", "title", "original_language", "popularity", "vote_count", "release_date")
+    return listings.feed_listings(_pages(spark, tables_dir, *fields))
 
 
 # Pair list and graph ----------------------------------------------------------
@@ -174,7 +183,7 @@ def movie_people_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def namesakes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cast names shared by different people."""
-    return credits.namesakes(_credits(spark, tables_dir))
+    return credits.namesakes(_credits(spark, tables_dir, "id", "original_name"))
 
 
 def directors_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,7 +203,7 @@ def credits_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frequent_cast_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names holding at least one percent of all landed cast entries."""
-    return credits.frequent_cast_members(_credits(spark, tables_dir))
+    return credits.frequent_cast_members(_credits(spark, tables_dir, "original_name"))
 
 
 # Store ------------------------------------------------------------------------
@@ -265,7 +274,7 @@ def ingest_run(spark: SparkSession, tables_dir: str, feed: str | None = None, da
     the appended rows read back. Running it again over the base store plus that
     folder appends nothing.
     """
-    pages, creds = _pages(spark, tables_dir), _credits(spark, tables_dir)
+    pages, creds = _pages(spark, tables_dir), _credits(spark, tables_dir, *_STORED_FIELDS)
     if feed is None or day is None:
         feed, day = daily.first_run_of(pages)
     out = fresh_dir(spark, "ingest-run")
@@ -286,7 +295,7 @@ def ingest_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     driver-side loop iteration per run.
     """
     rows = ingest.ingest_backfill(
-        _pages(spark, tables_dir), _credits(spark, tables_dir), _store(spark, tables_dir)
+        _pages(spark, tables_dir), _credits(spark, tables_dir, *_STORED_FIELDS), _store(spark, tables_dir)
     )
     out = fresh_dir(spark, "ingest-backfill")
     append_to_store(rows, f"{out}/store")
@@ -301,7 +310,7 @@ def ingest_raw_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = read_table(use_utc(spark), tables_dir, "raw_responses", schemas.RAW_RESPONSE)
     out = fresh_dir(spark, "ingest-responses")
     responses.unusable_responses(landed).write.parquet(f"{out}/quarantine")
-    stored_fields = landing.narrow(schemas.CREDITS, ("cast", "crew"), ("original_name", "known_for_department", "job"))
+    stored_fields = landing.narrow(schemas.CREDITS, ("cast", "crew"), _STORED_FIELDS)
     rows = ingest.ingest_backfill(
         responses.response_pages(landed), responses.response_credits(landed, stored_fields), _store(spark, tables_dir)
     )
@@ -312,7 +321,7 @@ def ingest_raw_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _backfill_rows(spark: SparkSession, tables_dir: str, keep_feed: bool = False) -> DataFrame:
     return ingest.ingest_backfill(
         _pages(spark, tables_dir),
-        _credits(spark, tables_dir),
+        _credits(spark, tables_dir, *_STORED_FIELDS),
         _store(spark, tables_dir),
         keep_feed=keep_feed,
     )
@@ -320,15 +329,17 @@ def _backfill_rows(spark: SparkSession, tables_dir: str, keep_feed: bool = False
 
 def batch_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per calendar day of the landing: rows the catch-up appended and whether it is ready."""
-    return ingest.batch_readiness(_backfill_rows(spark, tables_dir), _pages(spark, tables_dir))
+    pages = _pages(spark, tables_dir, "id")
+    new = ingest.new_movies(pages, _store(spark, tables_dir))
+    return ingest.batch_readiness(new.select(F.col("run_date").alias("ingest_date")), pages)
 
 
 def stage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: rows and distinct ids at each ingest stage."""
-    pages = _pages(spark, tables_dir)
-    return ingest.stage_audit(
-        pages, listings.listings(pages), _backfill_rows(spark, tables_dir, keep_feed=True)
-    )
+    pages = _pages(spark, tables_dir, "id")
+    landed = ingest.run_credits(_credits(spark, tables_dir, *_STORED_FIELDS)).select("id", *listings.RUN, "cast")
+    new = ingest.new_movies(pages, _store(spark, tables_dir)).join(landed, ["id", *listings.RUN], "left")
+    return ingest.stage_audit(pages, listings.listings(pages), new.withColumnRenamed("run_date", "ingest_date"))
 
 
 def backfill_missing_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,7 +352,7 @@ def backfill_missing_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "backfill-credits")
     append_to_store(_backfill_rows(spark, tables_dir), f"{out}/store")
     appended = scan_store(spark, f"{out}/store")
-    repairs = ingest.backfill_credit_repairs(appended, credits.credits_latest(_credits(spark, tables_dir)))
+    repairs = ingest.backfill_credit_repairs(appended, credits.credits_latest(_credits(spark, tables_dir, *_STORED_FIELDS)))
     repairs.write.parquet(f"{out}/repairs")
     repairs = spark.read.parquet(f"{out}/repairs")
     days = appended.join(repairs.select("id"), "id", "left_semi").select("ingest_date").distinct()
@@ -363,7 +374,7 @@ def backfill_missing_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field-rule violations of every kept listing, written to a findings table."""
     out = fresh_dir(spark, "findings")
-    quality.listing_validation(_pages(spark, tables_dir)).write.parquet(out)
+    quality.listing_validation(_pages(spark, tables_dir, *_CHECKED_FIELDS)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -579,7 +590,7 @@ def daily_end_to_end(spark: SparkSession, tables_dir: str, feed: str | None = No
         feed, day = daily.first_run_of(pages)
     inputs = daily.DailyInputs(
         pages=pages,
-        credits=_credits(spark, tables_dir),
+        credits=_credits(spark, tables_dir, *_STORED_FIELDS),
         base_store=table_path(tables_dir, "movie_store"),
         graph_nodes=_nodes(spark, tables_dir),
         graph_edges=_edges(spark, tables_dir),
