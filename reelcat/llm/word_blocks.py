@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from reelcat.llm.arrow_text import Tokens, as_array, split, word_hashes
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
