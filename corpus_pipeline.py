@@ -39,9 +39,13 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and the text that they decode to."""
-    tokenizer = tokenizer_text(TOKENIZER_FILE)
-    return decode_documents(encode_documents(docs, tokenizer), tokenizer)
+    """Each document's token ids, and the text that they decode to.
+
+    The ids are written in between, so that no task needs Python workers for encoding and decoding at once.
+    """
+    tokenizer, folder = tokenizer_text(TOKENIZER_FILE), fresh_dir(spark, "token-ids")
+    encode_documents(docs, tokenizer).write.parquet(folder)
+    return decode_documents(spark.read.parquet(folder), tokenizer)
 
 
 STAGES = [
