@@ -5,7 +5,7 @@ make no vertex or edge. Merging into an already loaded graph adds only missing
 nodes and edges (an anti-join per table) and never changes existing rows.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ACTED_IN = "ACTED_IN"
@@ -97,6 +97,19 @@ def stale_elements(pairs: DataFrame, nodes: DataFrame, edges: DataFrame) -> Data
     )
 
 
+def vertex_name(label: Column, key: Column) -> Column:
+    """A node as one text: ``A:`` and the actor's name, or ``M:`` and the movie's title."""
+    return F.concat(F.when(label == ACTOR, "A:").when(label == MOVIE, "M:"), key)
+
+
+def graph_links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Loaded edges of any relationship from an actor to a movie, as vertex names (u, v)."""
+    def ends(label: str, node: str, name: str) -> DataFrame:
+        return nodes.where(F.col("label") == label).select(F.col("node_id").alias(node), vertex_name(F.col("label"), F.col("key")).alias(name))
+
+    return edges.select("src_node", "dst_node").join(ends(ACTOR, "src_node", "u"), "src_node").join(ends(MOVIE, "dst_node", "v"), "dst_node").select("u", "v")
+
+
 def _max_id(table: DataFrame, column: str) -> int:
     """Largest id in a table, -1 when empty: one scalar aggregated on the cluster."""
     value = table.agg(F.max(column)).first()[0]
@@ -137,15 +150,15 @@ def assign_new_edges(missing: DataFrame, nodes: DataFrame, edges: DataFrame, loa
     )
     base = _max_id(edges, "edge_id")
     return (
-        missing.where(F.col("label") == ACTED_IN)
-        .select("src", "dst")
+        missing.where(F.col("src").isNotNull())
+        .select("label", "src", "dst")
         .join(actor_ids, "src")
         .join(movie_ids, "dst")
         .select(
             (F.lit(base + 1) + F.monotonically_increasing_id()).alias("edge_id"),
             "src_node",
             "dst_node",
-            F.lit(ACTED_IN).alias("relationship"),
+            F.col("label").alias("relationship"),
             F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
         )
     )

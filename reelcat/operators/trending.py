@@ -267,7 +267,7 @@ def latest_listing_stats(listed: DataFrame) -> DataFrame:
 
 def stats_dimension(store: DataFrame) -> DataFrame:
     """The movie dimension as first stored: one row per id with its stored stats."""
-    return store_dedup(store).select(
+    return store_dedup(store, ["id", "title", "popularity", "vote_average", "vote_count", "ingest_date"]).select(
         "id",
         "title",
         "popularity",

@@ -8,7 +8,7 @@ table as loading everything at once.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcat.operators import credits, trending
+from reelcat.operators import credits, graph_algos, trending
 from reelcat.sources import tables
 
 
@@ -27,3 +27,13 @@ def merge_title_history(spark: SparkSession, folder: str, listed: DataFrame) ->
     affected = state.join(news.select("id").distinct(), "id", "left_semi")
     # All versions of an affected movie are replaced
     return tables.upsert(spark, f"{folder}/history", trending.title_versions(affected), ["id"])
+
+
+def merge_components(spark: SparkSession, folder: str, vertices: DataFrame, links: DataFrame) -> DataFrame:
+    """Merge vertices and links into the component table of a folder; returns the whole table."""
+    known = tables.read_current(spark, folder)
+    if known is None:
+        known = spark.createDataFrame([], "vertex string, component string")
+    version = tables.latest_version(spark, folder) + 1
+    tables.write_version(graph_algos.merged_components(known, vertices, links), folder, version)
+    return spark.read.parquet(f"{folder}/version={version}")

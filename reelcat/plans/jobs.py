@@ -14,15 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcat import schemas
+from reelcat.functions.dates import date_to_utc_midnight, parse_day_text
 from reelcat.operators import (
     credits,
+    crew_graph,
+    erasure,
     graph,
     graph_algos,
     ingest,
     listings,
     pairs,
+    person_graph,
     quality,
     reconcile,
+    runs,
     search,
     similarity,
     store_ops,
@@ -105,8 +110,13 @@ def graph_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     graph tables under a fresh folder; loaded rows are never changed.
     """
     nodes, edges = _nodes(spark, tables_dir), _edges(spark, tables_dir)
+    return _add_to_graph(spark, graph.missing_elements(_pairs(spark, tables_dir), nodes, edges), nodes, edges)
+
+
+def _add_to_graph(spark: SparkSession, elements: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Write elements that the graph lacks, and the new rows of its tables; returns the elements."""
     out = fresh_dir(spark, "graph-merge")
-    graph.missing_elements(_pairs(spark, tables_dir), nodes, edges).write.parquet(f"{out}/missing")
+    elements.write.parquet(f"{out}/missing")
     missing = spark.read.parquet(f"{out}/missing")
     loaded_at = datetime.now(timezone.utc).replace(tzinfo=None)
     graph.assign_new_nodes(missing, nodes, loaded_at).write.mode("append").parquet(f"{out}/nodes")
@@ -117,6 +127,57 @@ def graph_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missing
 
 
+def crew_graph_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge directors, writers and producers of stored movies into the loaded graph; returns the missing elements."""
+    nodes, edges = _nodes(spark, tables_dir), _edges(spark, tables_dir)
+    crew = store_ops.crew_movie_edges(_store(spark, tables_dir))
+    return _add_to_graph(spark, crew_graph.missing_crew_elements(crew, nodes, edges), nodes, edges)
+
+
+def graph_component_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected groups of the loaded graph, kept up to date while the store's pairs are merged into it.
+
+    The component table is written in versions, and each merge starts from the last one.
+    """
+    nodes, edges = _nodes(spark, tables_dir), _edges(spark, tables_dir)
+    folder = fresh_dir(spark, "graph-components")
+    names = nodes.select(graph.vertex_name(F.col("label"), F.col("key")).alias("vertex")).dropna()
+    dimensions.merge_components(spark, folder, names, graph.graph_links(nodes, edges))
+    missing = graph_merge(spark, tables_dir)
+    new_names = missing.where("key IS NOT NULL").select(graph.vertex_name(F.col("label"), F.col("key")).alias("vertex"))
+    new_links = missing.where("key IS NULL").select(F.concat(F.lit("A:"), "src").alias("u"), F.concat(F.lit("M:"), "dst").alias("v"))
+    return graph_algos.with_sizes(dimensions.merge_components(spark, folder, new_names, new_links))
+
+
+def graph_split_namesakes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whom each loaded acting edge stands for, by person id; also writes the graph keyed by person.
+
+    Edges without a known person keep the actor's name.
+    """
+    out = fresh_dir(spark, "graph-by-person")
+    store, landed = _store(spark, tables_dir), _credits(spark, tables_dir, "id", "original_name")
+    graph_tables = _nodes(spark, tables_dir), _edges(spark, tables_dir)
+    person_graph.edge_persons(*graph_tables, store, landed).write.parquet(f"{out}/edge_persons")
+    found = spark.read.parquet(f"{out}/edge_persons")
+    people = found.where("person_id IS NOT NULL")
+    people.groupBy("person_id").agg(F.min("actor").alias("name")).write.parquet(f"{out}/actors")
+    people.select("person_id", "title").distinct().write.parquet(f"{out}/edges")
+    found.where("person_id IS NULL").select("actor", "title").distinct().write.parquet(f"{out}/edges_by_name")
+    return found
+
+
+def person_keyed_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pair list by person id, so that namesakes are separate actors; also writes its graph."""
+    out = fresh_dir(spark, "pairs-by-person")
+    movies = _all_movies(spark, tables_dir)
+    person_graph.person_keyed_pairs(movies, _credits(spark, tables_dir, "id", "original_name")).write.parquet(f"{out}/pairs")
+    found = spark.read.parquet(f"{out}/pairs")
+    found.groupBy("person_id").agg(F.min("actor").alias("name")).write.parquet(f"{out}/actor_vertices")
+    found.select("title").dropna().distinct().write.parquet(f"{out}/movie_vertices")
+    found.where("title IS NOT NULL").select("person_id", "title", F.lit(graph.ACTED_IN).alias("relationship")).write.parquet(f"{out}/edges")
+    return found
+
+
 def graph_stale_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded nodes and edges the current store no longer produces."""
     return graph.stale_elements(
@@ -176,6 +237,56 @@ def people_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.merge_people(spark, fresh_dir(spark, "people"), _credits(spark, tables_dir, *fields))
 
 
+def _all_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored movies and those that the catch-up would add, without their credits and long texts."""
+    store = _store(spark, tables_dir)
+    fields = ("id", "title", "media_type", "original_language", "popularity", "release_date")
+    first = ingest.new_movies(_pages(spark, tables_dir, *fields), store)
+    new = first.select(
+        *[F.col(f"m.{name}").alias(name) for name in fields[:-1]],
+        parse_day_text(F.col("m.release_date")).alias("release_date"), date_to_utc_midnight(F.col("run_date")).alias("created_at"),
+    )
+    return store.select(*new.columns).unionByName(new)
+
+
+def person_filmographies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One document per credited person with their movies in release order, also written as JSON Lines."""
+    out = fresh_dir(spark, "filmographies")
+    movies = store_ops.store_dedup(_all_movies(spark, tables_dir), ["id", "title", "release_date"])
+    landed = _credits(spark, tables_dir, "id", "name", "original_name", "gender", "known_for_department", "character", "job")
+    people = credits.people_of(credits.person_movies(landed))
+    person_graph.filmographies(movies, landed, people).write.parquet(f"{out}/documents")
+    documents = spark.read.parquet(f"{out}/documents")
+    documents.write.option("ignoreNullFields", False).json(f"{out}/json")
+    return documents
+
+
+def person_erasure(spark: SparkSession, tables_dir: str, person: int | None = None) -> DataFrame:
+    """Erase one person (default: the one with the most movies); returns the changed rows of the store.
+
+    Writes the affected ingest days of the store and run days of the landed credits in full, and the graph that is left.
+    """
+    store, landed = _store(spark, tables_dir), _credits(spark, tables_dir)
+    if person is None:
+        people = credits.people_of(credits.person_movies(landed))
+        busiest = people.orderBy(F.desc("movies"), "person_id").first()
+        person = busiest.person_id if busiest else -1
+    out, names = fresh_dir(spark, "erasure"), erasure.names_of(landed, person)
+    erasure.without_person(store, landed, person, names).where("removed > 0").write.parquet(f"{out}/changed")
+    changed = spark.read.parquet(f"{out}/changed")
+    days = changed.select("ingest_date").distinct()
+    rewritten = erasure.without_person(store.join(days, "ingest_date", "left_semi"), landed, person, names)
+    append_to_store(rewritten.select(*schemas.STORE_COLUMNS), f"{out}/store")
+    holds = [F.exists(role, lambda m: m["id"] == person) for role in erasure.LISTS]
+    run_days = landed.where(F.coalesce(holds[0], F.lit(False)) | F.coalesce(holds[1], F.lit(False))).select("run_date").distinct()
+    erasure.credits_without_person(landed.join(run_days, "run_date", "left_semi"), person).write.parquet(f"{out}/credits")
+    after = store.join(days, "ingest_date", "left_anti").unionByName(scan_store(spark, f"{out}/store"))
+    nodes, edges = erasure.graph_without(_nodes(spark, tables_dir), _edges(spark, tables_dir), store, after, names)
+    nodes.write.parquet(f"{out}/graph_nodes")
+    edges.write.parquet(f"{out}/graph_edges")
+    return changed.select("id", "cast", "crew", "removed")
+
+
 def movie_people_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each movie's current credits, one row per person and role."""
     return credits.movie_people_bridge(_credits(spark, tables_dir, "id", "credit_id", "name", "character", "job"))
@@ -219,7 +330,7 @@ def store_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def movie_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A word index over the titles and overviews of stored movies, laid out by term."""
-    movies = store_ops.store_dedup(_store(spark, tables_dir)).select("id", "title", "overview")
+    movies = store_ops.store_dedup(_store(spark, tables_dir), ["id", "title", "overview"])
     return search.write_search_index(spark, movies, fresh_dir(spark, "search-index")).select("term", "id", "in_title", "in_overview", "movies")
 
 
@@ -394,6 +505,11 @@ def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_landings(_pages(spark, tables_dir), _credits(spark, tables_dir))
 
 
+def refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request for which a run still lacks a usable answer."""
+    return runs.refetch_plan(_pages(spark, tables_dir, "id"), _credits(spark, tables_dir, "id"))
+
+
 # Trending analytics -----------------------------------------------------------
 
 
@@ -440,6 +556,11 @@ def popularity_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trending.popularity_change(_history(spark, tables_dir))
 
 
+def listing_rank_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each movie's rank moves from run to run, with suspicious moves flagged."""
+    return runs.rank_drift(_history(spark, tables_dir))
+
+
 def top_movies_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most popular movies of each run."""
     return trending.top_movies_per_run(_history(spark, tables_dir))
