@@ -3,7 +3,7 @@
 import itertools
 import os
 import random
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 
 import numpy as np
 import pytest
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelcat import schemas
 from reelcat.operators import graph, graph_algos, pairs, similarity
+from reelcat.plans import dimensions, jobs
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -142,7 +143,53 @@ def test_communities_keep_groups_apart_that_stars_connect(spark):
     for r in found:
         if r.actor.startswith("group"):
             groups[r.community].add(r.actor.split()[1])
-    assert all(len(g) == 1 for g in groups.values()) and len(groups) < 24
+    assert sorted(groups.values(), key=min) == [{"0"}, {"1"}, {"2"}, {"3"}]
+
+
+def _groups(links, vertices):
+    """The smallest vertex connected to each one, by repeated relabelling in plain Python."""
+    root = {v: v for v in vertices}
+    changed = True
+    while changed:
+        changed = False
+        for u, v in links:
+            low = min(root[u], root[v])
+            changed |= root[u] != low or root[v] != low
+            root[u] = root[v] = low
+    return root
+
+
+def test_components_merged_in_parts_equal_those_found_at_once(spark, scratch):
+    rng = random.Random(5)
+    vertices = [f"{kind}:{i}" for kind in "AM" for i in range(60)]
+    links = [(f"A:{rng.randrange(60)}", f"M:{rng.randrange(60)}") for _ in range(70)] + [("A:1", "M:1")] * 2
+    for order in (1, -1):
+        parts, seen, before = [links[:40], links[40:]][::order], [], {}
+        for i, part in enumerate(parts):
+            # The first part brings half of the vertices and those of its links, the second all that are left
+            names = {v for link in part for v in link} | set(vertices[: 60 * (i + 1)])
+            table = dimensions.merge_components(
+                spark, f"{scratch}/{order}", spark.createDataFrame([(v,) for v in sorted(names)], "vertex string"),
+                spark.createDataFrame(part, "u string, v string"),
+            )
+            seen += part
+            got = {r.vertex: (r.component_before, r.component) for r in table.collect()}
+            now = _groups(seen, set(before) | names)
+            assert got == {v: (before.get(v), root) for v, root in now.items()}
+            before = now
+
+
+def test_component_updates_equal_a_search_of_the_merged_graph(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    nodes = spark.read.parquet(f"{tables}/graph_nodes.parquet")
+    loaded = [tuple(r) for r in graph.graph_links(nodes, spark.read.parquet(f"{tables}/graph_edges.parquet")).collect()]
+    names = {r[0] for r in nodes.select(graph.vertex_name(F.col("label"), F.col("key"))).collect()}
+    built = graph.acted_in_edges(pairs.actor_movie_pairs(spark.read.schema(schemas.STORE).parquet(f"{tables}/movie_store.parquet")))
+    added = [("A:" + r.src, "M:" + r.dst) for r in built.collect()]
+    before, after = _groups(loaded, names), _groups(loaded + added, names | {v for link in added for v in link})
+    sizes = Counter(after.values())
+    got = {r.vertex: (r.component_before, r.component, r.size) for r in jobs.graph_component_updates(spark, tables).collect()}
+    assert got == {v: (before.get(v), root, sizes[root]) for v, root in after.items()}
 
 
 def _cast_sets(store):
