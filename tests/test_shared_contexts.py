@@ -5,7 +5,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 
-from reelcat.operators import graph_algos, shared_contexts
+from reelcat.operators import graph, graph_algos, shared_contexts
 
 
 def test_triangles_of_a_huge_cast_are_counted_without_a_row_for_each(spark):
@@ -16,6 +16,13 @@ def test_triangles_of_a_huge_cast_are_counted_without_a_row_for_each(spark):
     assert {row.triangles for row in rows} == {comb(1499, 2)}
 
 
+def test_coactor_pairs_are_not_shuffled(spark):
+    edges = spark.createDataFrame([("b", "T"), ("a", "T"), ("a", "T"), ("é", "T"), ("a", "U"), ("b", "U"), ("c", None)], "src string, dst string")
+    found = graph.coactor_pairs(edges)
+    assert sorted(map(tuple, found.collect())) == [("a", "b", 2), ("a", "é", 1), ("b", "é", 1)]
+    assert "hashpartitioning(actor_a" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_partners_come_in_whole_pieces(monkeypatch):
     monkeypatch.setattr(shared_contexts, "PAIRS", 3)
     rng = np.random.default_rng(5)
