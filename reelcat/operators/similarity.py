@@ -3,18 +3,22 @@
 A movie's cast set is the distinct non-null ``original_name`` values over all
 its stored rows. Jaccard similarity is |A ∩ B| / |A ∪ B|.
 
-* Exact top-k counts intersections through an inverted index (a join on the
-  actor name) and aggregates per movie pair with map-side partial aggregation.
-  Work grows with the sum over actors of their movie count squared, so a very
-  prolific actor makes a hot join key; AQE's skew-join handling splits it.
+* Exact top-k counts intersections through an inverted index within each pair of
+  blocks of movies, and only the best of each block are shuffled. Work grows with
+  the sum over actors of their movie count squared, spread over all blocks.
 * The approximate search uses MinHash signatures with banding (locality
   sensitive hashing): movies are candidates only when a whole band of their
   signatures matches, then each candidate's exact Jaccard is computed from the
   two sets. No pair is generated from a shared actor alone.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from reelcat.operators.shared_contexts import context_lists, map_partners
 
 
 def cast_sets(store: DataFrame) -> DataFrame:
@@ -33,48 +37,27 @@ def _jaccard(a, b):
     return inter / (F.size(a) + F.size(b) - inter)
 
 
-def top_k_per_key(scored: DataFrame, key: str, order: list, k: int, splits: int = 32) -> DataFrame:
-    """The first k rows per key in ``order``, as a two-phase top-k.
-
-    Rows are first ranked within (key, split) groups, split by a hash of the
-    whole row, and only each group's top k survive to the per-key ranking. A key
-    with a huge number of candidates is thus spread over ``splits`` tasks, and
-    the global top k is always among the survivors.
-    """
-    split = F.pmod(F.xxhash64(*scored.columns), F.lit(splits))
-    first = Window.partitionBy(key, "_split").orderBy(*order)
-    survivors = (
-        scored.withColumn("_split", split)
-        .withColumn("_r", F.row_number().over(first))
-        .where(F.col("_r") <= k)
-        .drop("_split", "_r")
-    )
-    final = Window.partitionBy(key).orderBy(*order)
-    return survivors.withColumn("rank", F.row_number().over(final).cast("int")).where(F.col("rank") <= k)
-
-
 def similar_by_cast(store: DataFrame, k: int = 5) -> DataFrame:
     """For each id, the k other ids with the highest cast Jaccard (ties by id)."""
-    sets = cast_sets(store)
-    sizes = sets.select("id", F.size("names").alias("n"))
-    postings = sets.select("id", F.explode("names").alias("name"))
-    inter = (
-        postings.join(postings.select(F.col("id").alias("other_id"), "name"), "name")
-        .where(F.col("id") != F.col("other_id"))
-        .groupBy("id", "other_id")
-        .agg(F.count("*").alias("inter"))
-    )
-    scored = (
-        inter.join(sizes, "id")
-        .join(sizes.select(F.col("id").alias("other_id"), F.col("n").alias("n_other")), "other_id")
-        .select(
-            "id",
-            "other_id",
-            (F.col("inter") / (F.col("n") + F.col("n_other") - F.col("inter"))).alias("jaccard"),
-        )
-    )
-    order = [F.col("jaccard").desc(), F.col("other_id")]
-    return top_k_per_key(scored, "id", order, k).select("id", "rank", "other_id", "jaccard")
+
+    def best(ids, ranks, sizes, one, two, shared):
+        """The first k partners that each id has in a block."""
+        other = ranks[one] != ranks[two]
+        one, two, shared = one[other], two[other], shared[other]
+        jaccard = shared / (sizes[one] + sizes[two] - shared)
+        order = np.lexsort((ranks[two], -jaccard, one))
+        place = np.arange(len(one)) - np.searchsorted(one, one)
+        order = order[place < k]
+        return pa.RecordBatch.from_arrays(
+            [ids.take(pa.array(one[order])), ids.take(pa.array(two[order])), pa.array(jaccard[order])], names=["id", "other_id", "jaccard"])
+
+    names = store.select("id", F.explode("cast").alias("m")).select("id", F.col("m.original_name").alias("name"))
+    kind = store.schema["id"].dataType
+    schema = T.StructType([T.StructField("id", kind), T.StructField("other_id", kind), T.StructField("jaccard", T.DoubleType())])
+    found = map_partners(context_lists(names, "id", "name"), "id", best, schema)
+    # An id has at most k rows from each block
+    ranked = Window.partitionBy("id").orderBy(F.col("jaccard").desc(), "other_id")
+    return found.withColumn("rank", F.row_number().over(ranked).cast("int")).where(F.col("rank") <= k).select("id", "rank", "other_id", "jaccard")
 
 
 def minhash_signatures(sets: DataFrame, num_hashes: int) -> DataFrame:

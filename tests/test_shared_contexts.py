@@ -5,7 +5,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 
-from reelcat.operators import graph, graph_algos, shared_contexts
+from reelcat.operators import graph, graph_algos, shared_contexts, similarity
 
 
 def test_triangles_of_a_huge_cast_are_counted_without_a_row_for_each(spark):
@@ -23,6 +23,15 @@ def test_coactor_pairs_are_not_shuffled(spark):
     assert "hashpartitioning(actor_a" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_only_the_best_similar_movies_are_shuffled(spark):
+    # Made-up movies that all share one actor; equal overlaps go by id
+    store = spark.sql("SELECT id, array(named_struct('original_name', 'x')) AS cast FROM range(40)")
+    found = similarity.similar_by_cast(store)
+    assert [tuple(r) for r in found.where("id = 3").orderBy("rank").collect()] == [(3, i + 1, other, 1.0) for i, other in enumerate([0, 1, 2, 4, 5])]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "other_id" not in "".join(line for line in plan.splitlines() if "hashpartitioning" in line)
+
+
 def test_partners_come_in_whole_pieces(monkeypatch):
     monkeypatch.setattr(shared_contexts, "PAIRS", 3)
     rng = np.random.default_rng(5)
