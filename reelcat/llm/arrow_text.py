@@ -5,6 +5,8 @@ at byte level: bytes of 0x80 and above always belong to a word. Whole batches
 are split with a few NumPy passes, and each distinct word of a batch is held once.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -72,6 +74,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8, ends[-1] - ends[0], ends[0]), ends - ends[0]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers live on after a task, and would keep it beside the next one's."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def pieces(batches: Iterable[pa.RecordBatch], text: str, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with at most so many bytes of text, or one row if that alone has more."""
     for batch in batches:
@@ -82,8 +91,7 @@ def pieces(batches: Iterable[pa.RecordBatch], text: str, most: int = PIECE_BYTES
             stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
             yield batch.slice(start, stop - start)
             start = stop
-    # Workers live on after a task and would keep the freed memory
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def split(texts: pa.Array, classes: np.ndarray, lower: bool = False, before_marks: bool = False) -> Tokens:

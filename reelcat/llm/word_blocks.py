@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelcat.llm.arrow_text import Tokens, as_array, split, word_hashes
+from reelcat.llm.arrow_text import Tokens, as_array, release_memory, split, word_hashes
 
 BLOCK_BYTES = 6 << 20
 
@@ -57,6 +57,8 @@ def _blocks(batches, split_texts: Callable[[pa.Array], Tokens]):
         for buffer in tokens.words.buffers()[1:]:
             digest.update(buffer or b"")
         yield piece, int.from_bytes(digest.digest(), "little", signed=True), tokens
+        del piece, tokens
+    release_memory()
 
 
 def splitter(classes: np.ndarray, **options: bool) -> Callable[[pa.Array], Tokens]:
@@ -142,6 +144,8 @@ def with_block_words(documents: DataFrame, columns: dict[str, str], text: str, s
                 raise RuntimeError("the documents changed while they were read")
             rows = pa.ipc.open_stream(row["rows"]).read_all()
             results.append(function(rows, codes, np.concatenate([[0], np.cumsum(unpacked(row["counts"]))]), own_words))
+            del codes, rows
+            release_memory()
         return pa.concat_tables(results) if results else pa.schema([]).empty_table()
 
     narrow = documents.select(*(F.col(old).alias(new) for new, old in columns.items()), F.col(text).alias("text"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from reelcat.llm.arrow_text import SPACED, pieces, text_bytes
+from reelcat.llm.arrow_text import SPACED, pieces, release_memory, text_bytes
 from reelcat.llm.tokens import GROUP, tokenizer_text, word_encoder
 from reelcat.llm.word_blocks import packed, packed_block_words, splitter, unpacked, with_block_words
 from reelcat.session import read_table
@@ -52,7 +52,8 @@ def encode_documents(documents: DataFrame, tokenizer: str, document_id: str = "d
                     pa.schema({"block": pa.int64(), "codes": pa.binary(), "sizes": pa.binary(), "ids": pa.binary()}))
         # A worker lives on after the task; it should not keep the tokenizer
         word_encoder.cache_clear()
-        pa.default_memory_pool().release_unused()
+        known.clear()
+        release_memory()
 
     parts = PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     encoded = packed_block_words(documents, text, SPLIT, parts).repartition("part").mapInArrow(encode, "block long, codes binary, sizes binary, ids binary")
@@ -83,7 +84,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str, document_id: str = "doc
 
     def decode(batches):
         by_id = pa.array(table.value)
-        for piece in pieces(batches, "ids", 4 << 20):
+        for piece in pieces(batches, "ids"):
             data, offsets = text_bytes(piece["ids"].cast(pa.binary()))
             numbers = np.minimum(data.view("<u4"), len(by_id) - 1)
             _, ends = text_bytes(found := by_id.take(pa.array(numbers)))
