@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 def _turned(links: DataFrame, smaller: bool) -> DataFrame:
     """Link the larger (or the smaller) neighbours of each node to its smallest neighbour."""
-    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
     if smaller:
         both = both.where("b < a")
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
@@ -20,7 +20,8 @@ def connected_groups(links: DataFrame, folder: str) -> DataFrame:
     """Every linked ``node`` with the smallest node (``root``) of its group.
 
     ``links`` has the columns ``a`` and ``b``. Each round hangs all neighbours of a node below its smallest one,
-    first those above it, then those below, until nothing changes; every round is a table below ``folder``.
+    first those above it, then those below, until nothing changes. Both halves of every round are tables below
+    ``folder``: each uses its links several times, so one plan for both would hold the first half over and over.
     """
     spark = links.sparkSession
     links.where("a <> b").distinct().write.parquet(f"{folder}/0")
@@ -31,4 +32,5 @@ def connected_groups(links: DataFrame, folder: str) -> DataFrame:
         if state == before or not state[0]:
             return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(now.select("b", "b").distinct())
         before, number = state, number + 1
-        _turned(_turned(now, smaller=False), smaller=True).write.parquet(f"{folder}/{number}")
+        _turned(now, smaller=False).write.parquet(f"{folder}/{number}-half")
+        _turned(spark.read.parquet(f"{folder}/{number}-half"), smaller=True).write.parquet(f"{folder}/{number}")

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from reelcat.llm.arrow_text import SPACED, Tokens, as_array, mix, pieces, split, window_hashes, windows, word_hashes
 from reelcat.llm.components import connected_groups
+from reelcat.llm.key_sketch import sketch_of, split_by_sketch
 from reelcat.session import fresh_dir, read_table
 
 SIZE = 5
@@ -226,7 +227,8 @@ def similar_documents(documents: DataFrame, document_id: str = "doc_id", text: s
     wanted = used.select("digest").distinct().join(classes.select("digest", "id"), "digest").select(F.col("id").alias("wanted_id")).distinct()
     wanted.write.parquet(f"{folder}/wanted")  # as a table its size is known, so texts are only shuffled if it is large
     wanted = spark.read.parquet(f"{folder}/wanted")
-    texts = documents.select(F.col(document_id).alias("id"), F.col(text).alias("text")).join(wanted, F.col("id").eqNullSafe(F.col("wanted_id")), "left_semi")
+    texts, _ = split_by_sketch(documents.select(F.col(document_id).alias("id"), F.col(text).alias("text")), "id", sketch_of(wanted, "wanted_id"))
+    texts = texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted_id")), "left_semi")
     sets = _n_gram_sets(texts.select("text"), size).dropDuplicates(["digest"]).withColumnRenamed("n_grams", "sets")
 
     tile = F.pmod(F.xxhash64("digest"), F.col("tiles"))
@@ -240,8 +242,9 @@ def similar_documents(documents: DataFrame, document_id: str = "doc_id", text: s
 
     groups = connected_groups(links.select(F.col("digest").alias("a"), F.col("root").alias("b")), f"{folder}/groups")
     n_links = links.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
-    grouped = (classes.join(groups.withColumnRenamed("node", "digest"), "digest", "left").join(n_links, "digest", "left")
-               .withColumn("root", F.coalesce("root", "digest")))
+    (classes.select("digest", "id", "copies").join(groups.withColumnRenamed("node", "digest"), "digest", "left").join(n_links, "digest", "left")
+     .withColumn("root", F.coalesce("root", "digest")).write.parquet(f"{folder}/grouped"))
+    grouped = spark.read.parquet(f"{folder}/grouped")
     same_id = signed.groupBy("digest", "id").agg(F.count("*").alias("n_first"))
     first = grouped.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "digest")).alias("first"))
     first = first.select("root", F.col("first.id").alias("id"), F.col("first.digest").alias("digest"))
@@ -258,16 +261,19 @@ def keep_one_of_each_group(documents: DataFrame, document_id: str = "doc_id", te
 
     Of each group the document with the smallest id stays. Documents without words stay.
     """
-    path = fresh_dir(documents.sparkSession, "document-groups")
-    found = similar_documents(documents, document_id, text, **options).where("n_links > 0")
-    found.select(F.col("digest").alias("own_digest"), "group").dropDuplicates(["own_digest"]).write.parquet(path)
-    groups = documents.sparkSession.read.parquet(path)
-    marked = documents.select(F.struct("*").alias("document"), digest_of(text).alias("own")).join(groups, F.col("own") == F.col("own_digest"), "left")
+    spark, path = documents.sparkSession, fresh_dir(documents.sparkSession, "document-groups")
+    similar_documents(documents, document_id, text, **options).where("n_links > 0").write.parquet(f"{path}/linked")
+    linked = spark.read.parquet(f"{path}/linked")
+    linked.select(F.col("digest").alias("own_digest"), "group").dropDuplicates(["own_digest"]).write.parquet(f"{path}/groups")
+    groups = spark.read.parquet(f"{path}/groups")
+    # Most documents are linked to none; their texts need not be shuffled
+    maybe, alone = split_by_sketch(documents, document_id, sketch_of(linked, "id"))
+    marked = maybe.select(F.struct("*").alias("document"), digest_of(text).alias("own")).join(groups, F.col("own") == F.col("own_digest"), "left")
     first = F.col(f"document.{document_id}").eqNullSafe(F.col("group.id")) & (F.col("own") == F.col("group.digest"))
     kept = marked.where(F.col("group").isNull() | (first & (F.col("group.n_first") == 1)))
     if groups.where("group.n_first > 1").head(1):
         kept = kept.unionByName(marked.where(first & (F.col("group.n_first") > 1)).dropDuplicates(["own"]))
-    return kept.select("document.*")
+    return kept.select("document.*").unionByName(alone)
 
 
 def near_duplicate_links(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from reelcat.llm import components
 from reelcat.llm.components import connected_groups
+from reelcat.llm.key_sketch import sketch_of, split_by_sketch
 from reelcat.llm.ngram_join import choose_bands, keep_one_of_each_group, similar_documents
 from reelcat.session import fresh_dir
 
@@ -63,6 +65,28 @@ def test_keeps_one_document_of_each_group(spark, documents_of):
     assert sorted(i for i in ids if i is not None) == sorted(expected)
 
 
+def test_texts_without_links_are_not_shuffled(spark, documents_of):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, -1)  # as if the groups were many
+    try:
+        plan = keep_one_of_each_group(documents_of(near_copies(random.Random(13))))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(setting)
+    last_branch = plan.rpartition("\n   +- ")[2]
+    assert "SortMergeJoin" in plan
+    assert "SortMergeJoin" not in last_branch
+
+
+def test_sketch_keeps_every_row_with_a_partner(spark):
+    rows = spark.sql("SELECT nullif(id, 0) AS id, 'x' AS row FROM range(20000)")
+    keys = rows.where("id % 7 = 0 OR id IS NULL").withColumnRenamed("id", "key")
+    maybe, alone = split_by_sketch(rows, "id", sketch_of(keys, "key"))
+    assert maybe.columns == alone.columns == rows.columns
+    assert maybe.count() + alone.count() == 20000
+    assert not alone.where("id % 7 = 0 OR id IS NULL").count()
+    assert maybe.count() < 1.01 * keys.count()
+
+
 def test_bands_reach_the_recall():
     for threshold in (0.5, 0.8, 0.9):
         bands, rows = choose_bands(threshold, 0.999)
@@ -75,6 +99,20 @@ def test_connected_groups(spark):
     assert {r.node: r.root for r in found.collect()} == {i: 0 for i in range(41)} | {100: 100, 101: 100, 103: 100}
 
 
+def test_plans_of_rounds_stay_small(spark, monkeypatch):
+    plans, turned = [], components._turned
+
+    def noted(*args, **options):
+        result = turned(*args, **options)
+        plans.append(result._jdf.queryExecution().executedPlan().toString())
+        return result
+
+    monkeypatch.setattr(components, "_turned", noted)
+    connected_groups(spark.createDataFrame([(1, 2), (2, 3)], "a long, b long"), fresh_dir(spark, "groups"))
+    assert plans
+    assert max(plan.count("FileScan") for plan in plans) <= 3
+
+
 def test_empty_table(documents_of):
     table = documents_of(["a b"]).limit(0)
     assert similar_documents(table).agg(F.count("*")).first()[0] == 0
